@@ -36,7 +36,8 @@ def fit_vocabulary(frames: Sequence[DataFrame], cols: Sequence[str]) -> DataFram
             [], list(cols), "column", "value"
         )
         pairs = part if pairs is None else pairs.unionByName(part)
-    return ordinal_codes(pairs, "column", "value").select("column", "value", "code")
+    codes = ordinal_codes(pairs, "column", "value").select("column", "value", "code")
+    return codes.checkpoint(eager=True)
 
 
 def encode(
@@ -54,13 +55,15 @@ def encode(
     """
     if on_unseen not in ("null", "error"):
         raise ValueError("on_unseen must be 'null' or 'error'")
+    small = maybe_broadcast(vocab) is not vocab
     out = df
     for c in cols:
         code_col = c + suffix if suffix else f"_{c}_code"
         lookup = vocab.where(F.col("column") == c).select(
             F.col("value").alias(f"_{c}_value"), F.col("code").alias(code_col)
         )
-        out = out.join(maybe_broadcast(lookup), F.col(c) == F.col(f"_{c}_value"), "left").drop(
+        lookup = F.broadcast(lookup) if small else lookup
+        out = out.join(lookup, F.col(c) == F.col(f"_{c}_value"), "left").drop(
             f"_{c}_value"
         )
         if on_unseen == "error":
@@ -79,35 +82,23 @@ def encode(
 def fit_scaler(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per-feature mean and population standard deviation over all rows.
 
-    Returns (feature, mean, scale); scale is 1 for a constant column. One
-    aggregation pass with partial aggregation on every task.
+    Returns (feature, mean, scale); scale is 1 for a constant column. The
+    features are unpivoted and aggregated per feature, with partial
+    aggregation on every task before the (feature-sized) shuffle.
     """
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_pop(x).alias(f"{c}__sd"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.when(
-                    (F.col(f"{c}__min") == F.col(f"{c}__max")) | (F.col(f"{c}__sd") == 0),
-                    F.lit(1.0),
-                )
-                .otherwise(F.col(f"{c}__sd"))
-                .alias("scale"),
-            )
-            for c in cols
-        ]
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        [], list(cols), "feature", "x"
+    )
+    stats = long.groupBy("feature").agg(
+        F.avg("x").alias("mean"),
+        F.stddev_pop("x").alias("sd"),
+        F.min("x").alias("lo"),
+        F.max("x").alias("hi"),
+    )
+    flat = (F.col("lo") == F.col("hi")) | (F.col("sd") == 0)
+    return stats.select(
+        "feature", "mean", F.when(flat, F.lit(1.0)).otherwise(F.col("sd")).alias("scale")
     )
-    return stats.select(F.inline(rows))
 
 
 def scaler_values(scaler: DataFrame) -> dict[str, tuple[float, float]]:

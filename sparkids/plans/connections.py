@@ -152,3 +152,96 @@ def assign_batches(spark: SparkSession, data_dir: str, size: int = 32) -> DataFr
     """Evaluation batches of ``size`` rows over the holdout in conn_id order."""
     test = table(spark, data_dir, "conn_test").select("conn_id")
     return splits.assign_batches(test, "conn_id", size).select("conn_id", "batch")
+
+
+# Reference SQL (DuckDB, tables as views) stating the same results.
+
+_CLASS_CODE = (
+    "CASE t.category WHEN 'dos' THEN 0 WHEN 'normal' THEN 1 WHEN 'probe' THEN 2 "
+    "WHEN 'r2l' THEN 3 WHEN 'u2r' THEN 4 END"
+)
+_SITES = "(VALUES (0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (2, 4)) s(site, code)"
+
+TEXT_VOCABULARY_SQL = """
+WITH v AS (
+  SELECT 'f1' AS "column", f1 AS value FROM conn_train UNION SELECT 'f1', f1 FROM conn_test
+  UNION SELECT 'f2', f2 FROM conn_train UNION SELECT 'f2', f2 FROM conn_test
+  UNION SELECT 'f3', f3 FROM conn_train UNION SELECT 'f3', f3 FROM conn_test)
+SELECT "column", value, (dense_rank() OVER (PARTITION BY "column" ORDER BY value) - 1)::BIGINT AS code
+FROM v WHERE value IS NOT NULL
+"""
+
+FEATURE_VOCABULARY_SQL = TEXT_VOCABULARY_SQL
+
+ENCODE_UPLOADS_SQL = f"""
+WITH vocab AS ({TEXT_VOCABULARY_SQL})
+SELECT u.upload_id, u.conn_id, a.code AS f1_code, b.code AS f2_code, c.code AS f3_code
+FROM conn_uploads u
+LEFT JOIN vocab a ON a."column" = 'f1' AND a.value = u.f1
+LEFT JOIN vocab b ON b."column" = 'f2' AND b.value = u.f2
+LEFT JOIN vocab c ON c."column" = 'f3' AND c.value = u.f3
+"""
+
+
+def _scaler_sql() -> str:
+    coded = ", ".join(
+        f"{c}.code AS {c}" if c in TEXT_FEATURES else f"x.{c}" for c in FEATURES
+    )
+    stats = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, avg({c}::DOUBLE) AS mean, stddev_pop({c}::DOUBLE) AS sd, "
+        f"min({c}::DOUBLE) AS lo, max({c}::DOUBLE) AS hi FROM coded"
+        for c in FEATURES
+    )
+    joins = " ".join(
+        f"LEFT JOIN vocab {c} ON {c}.\"column\" = '{c}' AND {c}.value = x.{c}" for c in TEXT_FEATURES
+    )
+    return f"""
+WITH vocab AS ({TEXT_VOCABULARY_SQL}),
+coded AS (SELECT {coded} FROM conn_train x {joins}),
+s AS ({stats})
+SELECT feature, mean, CASE WHEN lo = hi OR sd = 0 THEN 1.0 ELSE sd END AS scale FROM s
+"""
+
+
+FIT_SCALER_SQL = _scaler_sql()
+
+CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT t.category FROM conn_train x JOIN attack_types t ON x.label = t.label),
+k AS (SELECT * FROM (VALUES (0, 'dos'), (1, 'normal'), (2, 'probe'), (3, 'r2l'), (4, 'u2r')) v(class_code, category))
+SELECT CAST(k.class_code AS INTEGER) AS class_code, k.category, count(c.category)::BIGINT AS n_rows,
+       CASE WHEN count(c.category) = 0 THEN NULL ELSE 1.0 / count(c.category) END AS weight
+FROM k LEFT JOIN c ON c.category = k.category GROUP BY k.class_code, k.category
+"""
+
+ASSIGN_SITES_SQL = f"""
+SELECT x.conn_id, CAST({_CLASS_CODE} AS INTEGER) AS class_code, CAST(s.site AS INTEGER) AS site
+FROM conn_train x JOIN attack_types t ON x.label = t.label JOIN {_SITES} ON s.code = {_CLASS_CODE}
+"""
+
+SITE_SUMMARY_SQL = f"""
+WITH c AS (SELECT {_CLASS_CODE} AS code FROM conn_train x JOIN attack_types t ON x.label = t.label)
+SELECT CAST(s.site AS INTEGER) AS site, list_sort(list(DISTINCT c.code))::INTEGER[] AS classes,
+       count(*)::BIGINT AS n_rows, count(*) / (SELECT count(*) FROM conn_train) AS share
+FROM c JOIN {_SITES} ON s.code = c.code GROUP BY s.site
+"""
+
+CATEGORIZE_ATTACKS_SQL = """
+SELECT u.upload_id, u.conn_id, u.label, t.category
+FROM conn_uploads u LEFT JOIN attack_types t ON u.label = t.label
+"""
+
+UNMAPPED_LABELS_SQL = """
+SELECT DISTINCT label FROM conn_uploads
+WHERE label IS NOT NULL AND label NOT IN (SELECT label FROM attack_types)
+ORDER BY label
+"""
+
+INGEST_CONNECTIONS_SQL = f"""
+SELECT x.split, x.conn_id, {", ".join("x." + c for c in FEATURES)}, x.label, t.category
+FROM (SELECT 'train' AS split, * FROM conn_train UNION ALL SELECT 'test' AS split, * FROM conn_test) x
+JOIN attack_types t ON x.label = t.label
+"""
+
+ASSIGN_BATCHES_SQL = """
+SELECT conn_id, ((row_number() OVER (ORDER BY conn_id)) - 1) // 32 AS batch FROM conn_test
+"""

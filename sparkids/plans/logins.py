@@ -173,3 +173,53 @@ def export_login_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = f"{out_dir or workspace(spark, 'export_login_csv')}/auth_log_csv"
     write_table(logs, path)
     return read_table(spark, path, logs.schema)
+
+
+# Reference SQL (DuckDB, tables as views) stating the same results. The
+# character class is the white space Python's str.strip() removes.
+
+_CLEAN = (
+    "CASE lower(regexp_replace(success, '^[\\s\\x0b\\x1c-\\x1f\\x85\\p{Z}]+|[\\s\\x0b\\x1c-\\x1f\\x85\\p{Z}]+$', '', 'g')) "
+    "WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END"
+)
+
+CLEAN_LOGIN_TARGET_SQL = f"SELECT login_id, CAST({_CLEAN} AS INTEGER) AS success FROM auth_log"
+
+DISTINCT_VALUES_SQL = f"SELECT DISTINCT CAST({_CLEAN} AS INTEGER) AS success FROM auth_log"
+
+VALUE_COUNTS_SQL = f"""
+SELECT success, count(*)::BIGINT AS n
+FROM (SELECT CAST({_CLEAN} AS INTEGER) AS success FROM auth_log) WHERE success IS NOT NULL
+GROUP BY success ORDER BY n DESC, success
+"""
+
+LOGIN_VOCABULARY_SQL = """
+WITH v AS (SELECT 'username' AS "column", username AS value FROM auth_log
+           UNION SELECT 'ip_address', ip_address FROM auth_log)
+SELECT "column", value, (dense_rank() OVER (PARTITION BY "column" ORDER BY value) - 1)::BIGINT AS code
+FROM v WHERE value IS NOT NULL
+"""
+
+ENCODE_LOGINS_SQL = f"""
+WITH vocab AS ({LOGIN_VOCABULARY_SQL})
+SELECT a.login_id, u.code AS username_code, i.code AS ip_code, a.login_attempts, a.failed_attempts,
+       CAST({_CLEAN.replace("success", "a.success")} AS INTEGER) AS success
+FROM auth_log a
+LEFT JOIN vocab u ON u."column" = 'username' AND u.value = a.username
+LEFT JOIN vocab i ON i."column" = 'ip_address' AND i.value = a.ip_address
+"""
+
+HEAD_ROWS_SQL = "SELECT * FROM auth_log ORDER BY login_id LIMIT 5"
+
+NULL_COUNTS_SQL = """
+SELECT 'login_id' AS "column", count(*) FILTER (WHERE login_id IS NULL)::BIGINT AS nulls FROM auth_log
+UNION ALL SELECT 'logged_at', count(*) FILTER (WHERE logged_at IS NULL) FROM auth_log
+UNION ALL SELECT 'received_at', count(*) FILTER (WHERE received_at IS NULL) FROM auth_log
+UNION ALL SELECT 'username', count(*) FILTER (WHERE username IS NULL) FROM auth_log
+UNION ALL SELECT 'ip_address', count(*) FILTER (WHERE ip_address IS NULL) FROM auth_log
+UNION ALL SELECT 'login_attempts', count(*) FILTER (WHERE login_attempts IS NULL) FROM auth_log
+UNION ALL SELECT 'failed_attempts', count(*) FILTER (WHERE failed_attempts IS NULL) FROM auth_log
+UNION ALL SELECT 'success', count(*) FILTER (WHERE success IS NULL) FROM auth_log
+"""
+
+EXPORT_LOGIN_CSV_SQL = "SELECT * FROM auth_log"

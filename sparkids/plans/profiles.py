@@ -111,3 +111,38 @@ def _melt(section: str, df: DataFrame) -> DataFrame:
         ]
     )
     return df.select(F.lit(section).alias("section"), x.alias("x"), y.alias("y"), F.inline(cells))
+
+
+# Reference SQL (DuckDB, tables as views) stating the same results.
+
+PROFILE_TABLE_SQL = """
+SELECT count(*)::BIGINT AS rows,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM net_sessions)))::BIGINT AS duplicate_rows,
+       12 AS columns, 7 AS numeric_columns, 5 AS text_columns
+FROM net_sessions
+"""
+
+PROFILE_TOP_VALUES_SQL = """
+WITH v AS (UNPIVOT (SELECT proto, cipher, client_app, probe_version FROM net_sessions)
+           ON proto, cipher, client_app, probe_version INTO NAME "column" VALUE value),
+c AS (SELECT "column", value, count(*)::BIGINT AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT "column", CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) AS INTEGER) AS rank, value, n FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+PROFILE_HISTOGRAMS_SQL = """
+WITH v AS (UNPIVOT (SELECT pkt_size::DOUBLE AS pkt_size, login_tries::DOUBLE AS login_tries, dur_sec,
+                           reputation, failed_logins::DOUBLE AS failed_logins, off_hours::DOUBLE AS off_hours,
+                           flagged::DOUBLE AS flagged FROM net_sessions)
+           ON pkt_size, login_tries, dur_sec, reputation, failed_logins, off_hours, flagged
+           INTO NAME "column" VALUE x),
+b AS (SELECT "column", min(x) AS lo, max(x) AS hi FROM v WHERE x IS NOT NULL GROUP BY ALL),
+binned AS (SELECT v."column", CASE WHEN b.hi = b.lo THEN 0
+                  ELSE least(9, floor(10.0 * (v.x - b.lo) / (b.hi - b.lo)))::INTEGER END AS bin
+           FROM v JOIN b USING ("column") WHERE v.x IS NOT NULL),
+g AS (SELECT b."column", CAST(k.bin AS INTEGER) AS bin, b.lo, b.hi FROM b, range(10) k(bin))
+SELECT g."column", g.bin, g.lo + g.bin * ((g.hi - g.lo) / 10) AS lower, g.lo + (g.bin + 1) * ((g.hi - g.lo) / 10) AS upper,
+       count(binned.bin)::BIGINT AS n
+FROM g LEFT JOIN binned ON binned."column" = g."column" AND binned.bin = g.bin
+GROUP BY g."column", g.bin, g.lo, g.hi
+"""

@@ -69,3 +69,45 @@ def store_site_confusions(
     path = f"{out_dir or workspace(spark, 'store_site_confusions')}/confusion"
     save_confusion(cm, path)
     return load_confusion(spark, path, site).select("run_id", "round", "actual", "predicted", "n")
+
+
+# Reference SQL (DuckDB, tables as views) stating the same results.
+
+ROUND_ACCURACY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM site_rounds)
+SELECT run_id, round, count(accuracy)::BIGINT AS sites, avg(accuracy) AS accuracy
+FROM r GROUP BY run_id, round
+"""
+
+ROUND_LOSS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM site_rounds)
+SELECT run_id, round, sum(test_rows)::BIGINT AS test_rows,
+       CASE WHEN sum(test_rows) = 0 THEN NULL ELSE sum(test_rows * loss) / sum(test_rows) END AS loss
+FROM r GROUP BY run_id, round
+"""
+
+RUN_ROUND_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM site_rounds)
+SELECT run_id, round, count(DISTINCT site)::BIGINT AS sites, sum(train_rows)::BIGINT AS train_rows,
+       avg(accuracy) AS accuracy,
+       CASE WHEN sum(test_rows) = 0 THEN NULL ELSE sum(test_rows * loss) / sum(test_rows) END AS loss
+FROM r GROUP BY run_id, round
+"""
+
+ACCURACY_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM site_rounds),
+     a AS (SELECT run_id, round, avg(accuracy) AS accuracy, count(accuracy) AS n FROM r GROUP BY run_id, round)
+SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY round) AS INTEGER) AS position, round, accuracy
+FROM a WHERE n > 0
+"""
+
+SAVED_CLASS_ACCURACY_SQL = """
+SELECT run_id, site, round, actual AS class_code,
+       CASE WHEN sum(n) = 0 THEN 0.0
+            ELSE sum(CASE WHEN actual = predicted THEN n ELSE 0 END) / sum(n) END AS accuracy
+FROM site_confusion GROUP BY run_id, site, round, actual
+"""
+
+STORE_SITE_CONFUSIONS_SQL = """
+SELECT run_id, round, actual, predicted, n FROM site_confusion WHERE site = 1
+"""

@@ -37,3 +37,11 @@ def upsert_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """One row per conn_id: the latest re-sent copy of each record."""
     store = f"{out_dir or workspace(spark, 'upsert_uploads')}/current"
     return merge_uploads(spark, store, 1, table(spark, data_dir, "conn_uploads"))
+
+
+# Reference SQL (DuckDB, tables as views) stating the same result.
+
+UPSERT_UPLOADS_SQL = f"""
+SELECT {", ".join(UPLOAD_COLUMNS)} FROM conn_uploads
+QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY received_at DESC, upload_id DESC) = 1
+"""

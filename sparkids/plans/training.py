@@ -89,8 +89,8 @@ def site_examples(prep: Prepared, max_shard_rows: int = 250_000, seed: int = 0)
 
 
 def _grouped_for_training(spark: SparkSession, path: str) -> DataFrame:
-    """Stored site examples hash-partitioned by (site, shard) and kept, so
-    every round's per-group training reuses one shuffle."""
+    """Stored site examples, hash-partitioned by (site, shard) and persisted
+    for the training rounds that read them."""
     stored = spark.read.parquet(path)
     return stored.repartition(shuffle_partitions(spark), "site", "shard").persist(StorageLevel.MEMORY_AND_DISK)
 

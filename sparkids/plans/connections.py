@@ -154,7 +154,7 @@ def assign_batches(spark: SparkSession, data_dir: str, size: int = 32) -> DataFr
     return splits.assign_batches(test, "conn_id", size).select("conn_id", "batch")
 
 
-# Reference SQL (DuckDB, tables as views) stating the same results.
+# DuckDB SQL over the same tables (as views) stating the same results.
 
 _CLASS_CODE = (
     "CASE t.category WHEN 'dos' THEN 0 WHEN 'normal' THEN 1 WHEN 'probe' THEN 2 "

@@ -175,7 +175,7 @@ def export_login_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return read_table(spark, path, logs.schema)
 
 
-# Reference SQL (DuckDB, tables as views) stating the same results. The
+# DuckDB SQL over the same tables (as views) stating the same results. The
 # character class is the white space Python's str.strip() removes.
 
 _CLEAN = (

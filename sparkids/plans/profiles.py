@@ -113,7 +113,7 @@ def _melt(section: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(section).alias("section"), x.alias("x"), y.alias("y"), F.inline(cells))
 
 
-# Reference SQL (DuckDB, tables as views) stating the same results.
+# DuckDB SQL over the same tables (as views) stating the same results.
 
 PROFILE_TABLE_SQL = """
 SELECT count(*)::BIGINT AS rows,

@@ -71,7 +71,7 @@ def store_site_confusions(
     return load_confusion(spark, path, site).select("run_id", "round", "actual", "predicted", "n")
 
 
-# Reference SQL (DuckDB, tables as views) stating the same results.
+# DuckDB SQL over the same tables (as views) stating the same results.
 
 ROUND_ACCURACY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM site_rounds)

@@ -39,7 +39,7 @@ def upsert_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return merge_uploads(spark, store, 1, table(spark, data_dir, "conn_uploads"))
 
 
-# Reference SQL (DuckDB, tables as views) stating the same result.
+# DuckDB SQL over the same tables (as views) stating the same result.
 
 UPSERT_UPLOADS_SQL = f"""
 SELECT {", ".join(UPLOAD_COLUMNS)} FROM conn_uploads

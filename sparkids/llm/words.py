@@ -113,11 +113,11 @@ def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bo
     while at < len(data):
         to = min(at + _BLOCK_BYTES, len(data))
         while to < len(data):  # end the block where no word goes on
-            cut = np.flatnonzero(breaks[to : to + 4096] | ~inner[to : to + 4096][: len(breaks) - to])[:1]
+            ahead = slice(to, min(to + 4096, len(data)))
+            cut = np.flatnonzero(breaks[ahead] | ~inner[ahead])[:1]
+            to = to + int(cut[0]) if len(cut) else ahead.stop
             if len(cut):
-                to += int(cut[0])
                 break
-            to = min(to + 4096, len(data))
         word, new = inner[at:to], breaks[at:to]
         begins = word.copy()
         begins[1:] &= ~word[:-1] | new[1:]

@@ -34,7 +34,7 @@ BUCKETS_PER_PARTITION = 2
 SLICE_BYTES = 8 << 20
 
 _MESSAGE = "bucket int, keys binary, owner binary, place binary, owned binary, others binary, many binary, known boolean"
-_PLACES = "key long, places binary"
+_ANSWER = "home int, keys binary, counts binary, places binary"
 
 
 def _send(
@@ -67,18 +67,19 @@ def _send(
             yield {"bucket": b, **pack(mine), "owned": h[mine].astype(kind).tobytes(), "others": h[others].astype(kind).tobytes(), "many": h[many].astype(kind).tobytes(), "known": False}
     known = np.flatnonzero(own & ~single)
     if len(known):
-        yield {"bucket": int(h[known[0]] % np.uint64(buckets)), **pack(known), "owned": b"", "others": b"", "many": b"", "known": True}
+        yield {"bucket": int(keys[0] % buckets), **pack(known), "owned": b"", "others": b"", "many": b"", "known": True}
 
 
-def _answer(kind: type) -> Callable[[pa.Table], pa.Table]:
+def _answer(kind: type, homes: int) -> Callable[[pa.Table], pa.Table]:
     def answer(messages: pa.Table) -> pa.Table:
-        """Places of one bucket's owned hashes that occur twice or more."""
+        """Places of one bucket's owned hashes that occur twice or more, packed
+        by the home of their texts."""
         rows = messages.to_pylist()
         read = lambda name: [np.frombuffer(r[name], kind) for r in rows]
         owned, many = read("owned"), read("many")
         value = np.sort(np.concatenate([*owned, *read("others"), *many, *many]))
         repeated = np.unique(value[1:][value[1:] == value[:-1]])
-        found_keys, found_places = [], []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
         for row, own in zip(rows, owned, strict=True):
             keys = np.frombuffer(row["keys"], np.int64)
             owner = np.frombuffer(row["owner"], np.uint32 if len(keys) > 1 << 16 else np.uint16)
@@ -88,29 +89,51 @@ def _answer(kind: type) -> Callable[[pa.Table], pa.Table]:
                 hit = at < len(repeated)
                 hit[hit] = repeated[at[hit]] == own[hit]
                 owner, place = owner[hit], place[hit]
-            order = np.argsort(owner, kind="stable")
-            owner, place = owner[order], place[order]
-            cuts = np.flatnonzero(np.diff(owner)) + 1
-            for k, places in zip(owner[np.r_[0, cuts]] if len(owner) else [], np.split(place, cuts), strict=False):
-                found_keys.append(keys[k])
-                found_places.append(places.tobytes())
-        return pa.table({"key": pa.array(found_keys, pa.int64()), "places": pa.array(found_places, pa.binary())})
+            found.append((keys[owner], place))
+        key, place = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((key, key % homes))
+        key, place = key[order], place[order]
+        edges = np.searchsorted(key % homes, np.arange(homes + 1))
+        out = []
+        for home, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if b > a:
+                texts, counts = _runs(key[a:b])
+                out.append((home, texts.tobytes(), counts.astype(np.uint32).tobytes(), place[a:b].tobytes()))
+        return pa.Table.from_pylist([dict(zip(_schema(_ANSWER).names, r, strict=True)) for r in out], _schema(_ANSWER))
 
     return answer
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of equal keys: the key and its length."""
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[starts], np.diff(np.r_[starts, len(keys)])
+
+
+def _deliver(answers: pa.Table) -> pa.Table:
+    """One row for each text of a home, with all its places."""
+    read = lambda name, kind: np.frombuffer(b"".join(answers[name].to_pylist()), kind)
+    key = np.repeat(read("keys", np.int64), read("counts", np.uint32))
+    order = np.argsort(key, kind="stable")
+    texts, counts = _runs(key[order])
+    ends = np.r_[0, np.cumsum(counts)].astype(np.int32) * 4
+    places = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(read("places", np.uint32)[order])])
+    return pa.table({"key": texts, "places": places})
+
+
 def _repeated(messages: DataFrame, kind: type) -> DataFrame:
     """One row per text with the places that were found to be repeated."""
-    found = messages.groupBy("bucket").applyInArrow(_answer(kind), _PLACES)
-    return found.groupBy("key").agg(F.collect_list("places").alias("places"))
+    homes = shuffle_partitions(messages.sparkSession)
+    found = messages.groupBy("bucket").applyInArrow(_answer(kind, homes), _ANSWER)
+    return found.groupBy("home").applyInArrow(_deliver, "key long, places binary")
 
 
 def _marks(batch: pa.RecordBatch, words: Words) -> np.ndarray:
     """Indexes of the words at the places listed with each text."""
     first, out = words.first, [np.zeros(0, np.int64)]
     for i, places in enumerate(batch.column("places").to_pylist()):
-        for p in places or ():
-            out.append(np.frombuffer(p, np.uint32).astype(np.int64) + first[i])
+        if places:
+            out.append(np.frombuffer(places, np.uint32).astype(np.int64) + first[i])
     return np.concatenate(out)
 
 

@@ -45,7 +45,7 @@ _REVISIT_PROFILE = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 
 class WarcSource(DataSource):
     """Options: ``path`` (a file or folder, any file system that Arrow reads)
-    and ``partition_bytes`` (files are grouped up to this size, 128 MB)."""
+    and ``partition_bytes`` (files are grouped up to this size, 32 MB)."""
 
     @classmethod
     def name(cls) -> str:
@@ -55,7 +55,7 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return WarcReader(self.options["path"], schema.names, int(self.options.get("partition_bytes", 128 << 20)))
+        return WarcReader(self.options["path"], schema.names, int(self.options.get("partition_bytes", 32 << 20)))
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceWriter:
         if overwrite:

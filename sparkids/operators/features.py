@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 from sparkids.operators.lookup import maybe_broadcast
 from sparkids.operators.positions import ordinal_codes
 
-# Most features a scaler may hold; its statistics travel as literals.
-_MAX_SCALER_FEATURES = 10_000
-
 
 def text_columns(df: DataFrame, exclude: Sequence[str] = ("label",)) -> list[str]:
     """String-typed columns of ``df`` in schema order, minus ``exclude``."""
@@ -103,10 +100,7 @@ def fit_scaler(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def scaler_values(scaler: DataFrame) -> dict[str, tuple[float, float]]:
     """Bring a fitted scaler (one row per feature) to the driver."""
-    rows = scaler.limit(_MAX_SCALER_FEATURES + 1).collect()
-    if len(rows) > _MAX_SCALER_FEATURES:
-        raise ValueError("scaler holds too many features to apply as literals")
-    return {r["feature"]: (r["mean"], r["scale"]) for r in rows}
+    return {r["feature"]: (r["mean"], r["scale"]) for r in scaler.collect()}
 
 
 def standardize(

@@ -100,9 +100,13 @@ def fit_logistic(
             if objective(theta + a * step, trial[f"t{i}"] or 0.0) <= current + 1e-4 * a * float(grad @ step):
                 chosen = a
                 break
-        if chosen is None:
+        if chosen is None:  # no step lowers the loss: the minimum, or a failure
+            if np.max(np.abs(grad)) > 1e-6 * max(1.0, abs(current)):
+                raise RuntimeError(f"no descent after {it} steps; largest gradient {np.max(np.abs(grad)):.3g}")
             break
         theta = theta + chosen * step
         if np.max(np.abs(chosen * step) / (1.0 + np.abs(theta))) < tol:
             break
+    else:
+        raise RuntimeError(f"the logistic regression did not converge in {max_iter} steps")
     return LogisticModel(features, theta[:-1].copy(), float(theta[-1]), it)

@@ -55,25 +55,6 @@ def confusion_matrix(
     return counts.select(*by, F.inline(grid))
 
 
-def observed_confusion(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion over the classes that occur among labels or predictions.
-
-    The class list is found by a distinct over both columns (bounded by the
-    number of classes) and then counted as in :func:`confusion_matrix`.
-    """
-    seen = (
-        df.select(F.col(label).alias("c"))
-        .unionByName(df.select(F.col(pred).alias("c")))
-        .where(F.col("c").isNotNull())
-        .distinct()
-        .limit(10_001)
-        .collect()
-    )
-    if len(seen) > 10_000:
-        raise ValueError("too many classes for a confusion matrix")
-    return confusion_matrix(df, label, pred, sorted(r["c"] for r in seen), by)
-
-
 def recall_from_confusion(cm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per actual class: rows, correct rows and recall (0 for an empty row)."""
     return (

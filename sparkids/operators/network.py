@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
-# Most model rows brought to the driver at once.
-_MAX_MODEL_ROWS = 1_000_000
+# Rounds whose models are shipped together.
+_ROUNDS_PER_PASS = 200
 
 
 def complete_rounds(weights: DataFrame, shapes: Sequence[tuple[int, int]] = NETWORK_SHAPES) -> DataFrame:
@@ -66,12 +67,9 @@ def complete_model_rows(weights: DataFrame, shapes: Sequence[tuple[int, int]] =
 def collect_layers(model: DataFrame, key: str = "round") -> dict:
     """Bring model rows to the driver as {key: [(W, b), ...]} per layer.
 
-    Models are parameter tables, bounded by their shapes; the row count is
-    checked before collecting.
+    A model is as large as its shape; pass a few rounds at a time.
     """
-    rows = model.select(key, "layer", "unit", "bias", "weights").limit(_MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > _MAX_MODEL_ROWS:
-        raise ValueError("model table too large to broadcast")
+    rows = model.select(key, "layer", "unit", "bias", "weights").collect()
     grouped: dict = {}
     for r in rows:
         grouped.setdefault(r[key], {}).setdefault(r["layer"], []).append(r)
@@ -147,6 +145,18 @@ def with_round_logits(
     return df.withColumn("_flat", flat).select("*", F.inline(per_model)).drop("_flat")
 
 
+def score_rounds(df: DataFrame, weights: DataFrame) -> DataFrame:
+    """Logits of every row under every complete round of ``weights``, with any
+    number of rounds: each pass over the rows takes a bounded group of them."""
+    complete = complete_model_rows(weights)
+    rounds = sorted(r["round"] for r in complete.select("round").distinct().collect())
+    if not rounds:
+        raise ValueError("no complete model round to evaluate")
+    groups = [rounds[i : i + _ROUNDS_PER_PASS] for i in range(0, len(rounds), _ROUNDS_PER_PASS)]
+    parts = [with_round_logits(df, collect_layers(complete.where(F.col("round").isin(g)))) for g in groups]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def layers_frame(spark, layers: Layers, key: int | None = None, key_name: str = "round") -> DataFrame:
     """A model held on the driver as a unit table."""
     rows = []

@@ -271,6 +271,12 @@ def _pearson(df: DataFrame, num: Sequence[str]) -> DataFrame:
     return stats.select(F.inline(F.array(*rows))).withColumn("kind", F.lit("pearson"))
 
 
+def _every_pair(found: DataFrame, count: int) -> DataFrame:
+    """One row for each pair number, also for pairs without a common value."""
+    pairs = found.sparkSession.range(count).select(F.col("id").cast("int").alias("pair"))
+    return pairs.join(found, "pair", "left")
+
+
 def _uncertainty(df: DataFrame, cat: Sequence[str]) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(cat) for b in cat[i + 1 :]]
     if not pairs:
@@ -301,7 +307,7 @@ def _uncertainty(df: DataFrame, cat: Sequence[str]) -> DataFrame:
     hab = F.log(n) - F.col("s_ab") / n
     mutual = ha + hb - hab
     names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
-    ent = ent.withColumn("_names", F.element_at(names, F.col("pair") + 1))
+    ent = _every_pair(ent, len(pairs)).withColumn("_names", F.element_at(names, F.col("pair") + 1))
     eps = 1e-12
     return ent.select(
         F.inline(
@@ -340,19 +346,20 @@ def _correlation_ratio(df: DataFrame, cat: Sequence[str], num: Sequence[str]) ->
         ).alias("p")
     ).select("p.*").where(F.col("g").isNotNull() & F.col("v").isNotNull())
     groups = exploded.groupBy("pair", "g").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.avg("v").alias("m"), F.var_pop("v").alias("s2")
+        F.count(F.lit(1)).cast("double").alias("n"), F.avg("v").alias("m"), F.var_pop("v").alias("s2"),
+        F.min("v").alias("lo"), F.max("v").alias("hi"),
     )
-    totals = groups.withColumn("_N", F.sum("n").over(Window.partitionBy("pair"))).withColumn(
-        "_M", F.sum(F.col("n") * F.col("m")).over(Window.partitionBy("pair")) / F.col("_N")
+    totals = groups.groupBy("pair").agg(
+        (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("_M"), (F.min("lo") < F.max("hi")).alias("_varies")
     )
-    ss = totals.groupBy("pair").agg(
+    ss = groups.join(F.broadcast(totals), "pair").groupBy("pair", "_varies").agg(
         F.sum(F.col("n") * (F.col("m") - F.col("_M")) ** 2).alias("between"),
         F.sum(F.col("n") * F.col("s2")).alias("within"),
     )
     total = F.col("between") + F.col("within")
-    eta = F.when(total > 0, F.sqrt(F.col("between") / total))
+    eta = F.when(F.col("_varies") & (total > 0), F.sqrt(F.col("between") / total))
     names = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(x).alias("x")) for c, x in pairs])
-    ss = ss.withColumn("_names", F.element_at(names, F.col("pair") + 1)).withColumn("_eta", eta)
+    ss = _every_pair(ss, len(pairs)).withColumn("_names", F.element_at(names, F.col("pair") + 1)).withColumn("_eta", eta)
     return ss.select(
         F.inline(
             F.array(

@@ -86,6 +86,10 @@ def _seeded_order(key: str, seed: int):
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
+# Integer division: doubles are inexact from about 1e11 rows on.
+SHARD_OF_POSITION = "((_p + 1) * _shards - 1) div _N"
+
+
 def assign_shards(
     df: DataFrame, key: str, max_shard_rows: int = 250_000, seed: int = 0, by: Sequence[str] = ("site",)
 ) -> DataFrame:
@@ -104,8 +108,7 @@ def assign_shards(
         "_shards", F.ceil(F.col("_N") / F.lit(max_shard_rows))
     )
     rows = copy_positions(placed.join(maybe_broadcast(sizes), by), "_start", "_copies", "_p")
-    shard = F.floor(((F.col("_p") + 1) * F.col("_shards") - 1) / F.col("_N")).cast("int")
-    return rows.withColumn("shard", shard).drop("_h", "_start", "_copies", "_p", "_N", "_shards")
+    return rows.withColumn("shard", F.expr(SHARD_OF_POSITION).cast("int")).drop("_h", "_start", "_copies", "_p", "_N", "_shards")
 
 
 def assign_batches(df: DataFrame, key: str, size: int = 32, by: Sequence[str] = ()) -> DataFrame:

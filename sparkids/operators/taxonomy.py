@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from sparkids.functions.columns import class_code
 from sparkids.operators.lookup import maybe_broadcast
 
-# Most unknown labels quoted in a validation error.
-_ERROR_LABELS = 1000
-
 
 def categorize_attacks(df: DataFrame, taxonomy: DataFrame, col: str = "label", out: str = "category") -> DataFrame:
     """Add ``out``, the category of ``col`` by exact, case-sensitive match
@@ -41,13 +38,11 @@ def require_known_labels(frames: Sequence[DataFrame], taxonomy: DataFrame, col:
     labels = frames[0].select(col)
     for other in frames[1:]:
         labels = labels.unionByName(other.select(col))
-    unknown = unmapped_labels(labels, taxonomy, col).limit(_ERROR_LABELS + 1).collect()
+    names = [r[col] for r in unmapped_labels(labels, taxonomy, col).toLocalIterator()]
     nulls = labels.where(F.col(col).isNull()).limit(1).count()
-    if unknown or nulls:
-        names = [r[col] for r in unknown[:_ERROR_LABELS]]
-        more = " and more" if len(unknown) > _ERROR_LABELS else ""
+    if names or nulls:
         missing = " and missing labels" if nulls else ""
-        raise ValueError(f"Unmapped attack labels found: {names}{more}{missing}")
+        raise ValueError(f"Unmapped attack labels found: {names}{missing}")
 
 
 def with_class_code(df: DataFrame, taxonomy: DataFrame, col: str = "label", out: str = "class_code") -> DataFrame:

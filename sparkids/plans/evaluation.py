@@ -14,7 +14,7 @@ from sparkids.constants import CATEGORIES
 from sparkids.functions.columns import argmax, cross_entropy
 from sparkids.operators import metrics
 from sparkids.operators.lookup import maybe_broadcast
-from sparkids.operators.network import collect_layers, complete_model_rows, with_logits, with_round_logits
+from sparkids.operators.network import collect_layers, score_rounds, with_logits
 from sparkids.operators.splits import assign_batches
 from sparkids.plans.prepare import Prepared, prepared
 from sparkids.session import workspace
@@ -28,10 +28,7 @@ def round_predictions(spark: SparkSession, data_dir: str, prep: Prepared | None
     """(round, conn_id, label, logits, predicted) for every complete round and
     holdout row, repeats kept."""
     prep = prep or prepared(spark, data_dir)
-    models = collect_layers(complete_model_rows(table(spark, data_dir, "net_weights")))
-    if not models:
-        raise ValueError("no complete model round to evaluate")
-    scored = with_round_logits(prep.test_examples(), models)
+    scored = score_rounds(prep.test_examples(), table(spark, data_dir, "net_weights"))
     return scored.withColumn("predicted", argmax("logits"))
 
 
@@ -97,8 +94,8 @@ def evaluate_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     prep = prepared(spark, data_dir)
     batches = assign_batches(prep.test_examples(), "conn_id", 32).checkpoint(eager=True)
-    models = collect_layers(complete_model_rows(table(spark, data_dir, "net_weights")))
-    rows = _weighted_rows(prep, with_round_logits(batches, models).withColumn("predicted", argmax("logits")))
+    scored = score_rounds(batches, table(spark, data_dir, "net_weights"))
+    rows = _weighted_rows(prep, scored.withColumn("predicted", argmax("logits")))
     rows = rows.withColumn("nll", cross_entropy("logits", "label")).checkpoint(eager=True)
     per_batch = rows.groupBy("round", "batch").agg(
         (F.sum(F.col("weight") * F.col("nll")) / F.sum("weight")).alias("_batch_loss")

@@ -63,10 +63,10 @@ def login_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.3, se
     )
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_rows(spark: SparkSession, data_dir: str, vocabulary: DataFrame | None = None) -> DataFrame:
     """Rows the classifier can use: target, counts and both codes present."""
     logs = auth_log(spark, data_dir)
-    coded = encoded_logins(logs, login_vocab(logs))
+    coded = encoded_logins(logs, login_vocab(logs) if vocabulary is None else vocabulary)
     present = F.col("success").isNotNull()
     for c in LOGIN_FEATURES:
         present = present & F.col(c).isNotNull()
@@ -88,10 +88,11 @@ def coefficients_frame(spark: SparkSession, model: LogisticModel) -> DataFrame:
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    rows = model_rows(spark, data_dir)
+    out_dir = out_dir or workspace(spark, "login_classifier")
+    login_vocab(auth_log(spark, data_dir)).write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
+    rows = model_rows(spark, data_dir, spark.read.parquet(f"{out_dir}/vocabulary"))
     split = train_test_split(rows, "login_id", 0.3, 42).checkpoint(eager=True)
     model = fit_logistic(split.where(~F.col("in_holdout")), LOGIN_FEATURES, "success", c=1.0)
-    out_dir = out_dir or workspace(spark, "login_classifier")
     coefficients_frame(spark, model).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     return split.where(F.col("in_holdout")).withColumn("predicted", model.predict())
 
@@ -100,14 +101,14 @@ def login_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Per-class precision, recall, F1 and support of the login classifier on
     its 30% holdout, with accuracy and averages."""
     preds = _holdout_predictions(spark, data_dir, out_dir)
-    cm = metrics.observed_confusion(preds, "success", "predicted")
+    cm = metrics.confusion_matrix(preds, "success", "predicted", (0, 1))
     return metrics.classification_report(cm)
 
 
 def login_confusion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Holdout confusion cells of the login classifier, zero cells included."""
     preds = _holdout_predictions(spark, data_dir, out_dir)
-    return metrics.observed_confusion(preds, "success", "predicted").select(
+    return metrics.confusion_matrix(preds, "success", "predicted", (0, 1)).select(
         "actual", "predicted", F.col("n").cast("long")
     )
 

@@ -177,7 +177,7 @@ def train_averaged_network(
     if done:
         last = done[-1]
         stored = read_models(spark, f"{out_dir}/models")
-        layers = collect_layers(latest_complete(stored, last))[last]
+        layers = collect_layers(latest_complete(stored, last, shapes))[last]
     else:
         last = 0
         layers = init_layers(sizes, seed)
@@ -195,7 +195,7 @@ def train_averaged_network(
         sites = report.select("site")
         save_confusion(
             cm.crossJoin(F.broadcast(sites)).select(
-                F.lit(r).cast("long").alias("run_id"), F.lit(r).alias("round"), "actual", "predicted",
+                F.lit(0).cast("long").alias("run_id"), F.lit(r).alias("round"), "actual", "predicted",
                 F.col("n").cast("double").alias("n"), "site"
             ),
             f"{out_dir}/confusion",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkids.constants import NETWORK_SHAPES
 from sparkids.operators.network import complete_rounds
 
 MODEL_SCHEMA = T.StructType(
@@ -24,7 +27,7 @@ def save_model(model: DataFrame, path: str) -> None:
     that round only (dynamic partition overwrite)."""
     (
         model.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_SCHEMA.fields])
-        .repartition(1, "round")
+        .repartition("round")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("round")
@@ -43,10 +46,12 @@ def load_model(spark: SparkSession, path: str, round: int | None = None) -> Data
     return latest_complete(stored, round)
 
 
-def latest_complete(weights: DataFrame, round: int | None = None) -> DataFrame:
+def latest_complete(
+    weights: DataFrame, round: int | None = None, shapes: Sequence[tuple[int, int]] = NETWORK_SHAPES
+) -> DataFrame:
     """Rows of the newest complete round (or of ``round``, which must be
     complete). Fails when there is none."""
-    rounds = complete_rounds(weights)
+    rounds = complete_rounds(weights, shapes)
     if round is None:
         best = rounds.agg(F.max("round")).first()[0]
     else:

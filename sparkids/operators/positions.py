@@ -17,6 +17,37 @@ from sparkids.operators.lookup import maybe_broadcast
 from sparkids.session import shuffle_partitions
 
 
+def _ranged(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned and sorted by ``keys``, with their partition
+    (_pid) and their place in it (_seq)."""
+    return (
+        df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
+def running_totals(
+    df: DataFrame, order: Sequence[str], group: Sequence[str], values: Sequence[str], suffix: str = "_total"
+) -> DataFrame:
+    """Add, for each column of ``values``, its sum over the rows of the group
+    up to and including this one in ``order``."""
+    group = list(group)
+    ranged = _ranged(df, [*group, *order])
+    here = Window.partitionBy("_pid", *group).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_pid", *group).agg(*[F.sum(v).alias(f"_sum_{v}") for v in values])
+    offsets = sums.select(
+        "_pid", *group, *[F.coalesce(F.sum(f"_sum_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values]
+    )
+    local = ranged.withColumns({f"{v}{suffix}": F.coalesce(F.sum(v).over(here), F.lit(0)) for v in values})
+    joined = local.join(maybe_broadcast(offsets), ["_pid", *group])
+    totals = {f"{v}{suffix}": F.col(f"{v}{suffix}") + F.col(f"_off_{v}") for v in values}
+    return joined.withColumns(totals).drop("_pid", "_seq", *[f"_off_{v}" for v in values])
+
+
 def prefix_positions(
     df: DataFrame,
     order: Sequence[str],
@@ -31,37 +62,20 @@ def prefix_positions(
     distinct positions in an unspecified order.
     """
     group = list(group)
-    keys = [*group, *order]
-    parts = shuffle_partitions(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    w = F.col(weight) if weight else F.lit(1)
     if weight:
-        in_part = Window.partitionBy("_pid", *group).orderBy("_seq").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        local = ranged.withColumn("_local", F.coalesce(F.sum(w).over(in_part), F.lit(0)))
-        stats = ranged.groupBy("_pid", *group).agg(F.sum(w).alias("_tot"))
-    else:
-        first = ranged.groupBy("_pid", *group).agg(
-            F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_tot")
-        )
-        local = ranged.join(maybe_broadcast(first.select("_pid", *group, "_first")), ["_pid", *group])
-        local = local.withColumn("_local", F.col("_seq") - F.col("_first")).drop("_first")
-        stats = first.select("_pid", *group, "_tot")
+        totals = running_totals(df, order, group, [weight], suffix="_upto")
+        start = F.col(f"{weight}_upto") - F.coalesce(F.col(weight), F.lit(0))
+        return totals.withColumn(out, start.cast("long")).drop(f"{weight}_upto")
+    ranged = _ranged(df, [*group, *order])
+    first = ranged.groupBy("_pid", *group).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_tot"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        "_pid", *group, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off")
+    offsets = first.select(
+        "_pid", *group, (F.coalesce(F.sum("_tot").over(before), F.lit(0)) - F.col("_first")).alias("_shift")
     )
     return (
-        local.join(maybe_broadcast(offsets), ["_pid", *group])
-        .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
-        .drop("_pid", "_seq", "_local", "_off")
+        ranged.join(maybe_broadcast(offsets), ["_pid", *group])
+        .withColumn(out, (F.col("_seq") + F.col("_shift")).cast("long"))
+        .drop("_pid", "_seq", "_shift")
     )
 
 

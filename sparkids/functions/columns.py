@@ -13,6 +13,10 @@ from sparkids.constants import CATEGORIES
 # including no-break and ideographic spaces and the information separators.
 _EDGE_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
 
+# Plain decimal notation, with or without an exponent.
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def strip_lower(col: Column | str) -> Column:
     """Remove leading and trailing white space (Unicode-aware) and lower-case."""

@@ -13,7 +13,7 @@ from sparkids.operators.metrics import class_weights as class_weights_op
 from sparkids.operators.taxonomy import categorize_attacks as categorize_op
 from sparkids.operators.taxonomy import require_known_labels, unmapped_labels as unmapped_op
 from sparkids.operators.taxonomy import with_class_code
-from sparkids.plans.prepare import captures, examples, fit_preprocessing
+from sparkids.plans.prepare import captures, examples, fit_preprocessing, prepared
 from sparkids.session import workspace
 from sparkids.sources.tables import table
 
@@ -136,6 +136,33 @@ def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.site_summary(coded, "class_code")
 
 
+def write_site_datasets(examples: DataFrame, path: str) -> None:
+    """Write sited examples as one dataset per site, in a folder of its own.
+    Sites that ``examples`` does not hold keep what they have."""
+    (
+        examples.select("site", "conn_id", "features", "label")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("site")
+        .parquet(path)
+    )
+
+
+def read_site_dataset(spark: SparkSession, path: str, site: int) -> DataFrame:
+    """One site's examples, without reading the others; a site number that
+    does not exist is an error."""
+    splits.check_site(site)
+    rows = spark.read.parquet(f"{path}/site={site}")
+    return rows.select(F.lit(site).alias("site"), "conn_id", "features", "label")
+
+
+def export_site_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepared training examples of every site, written per site and read back."""
+    path = f"{out_dir or workspace(spark, 'export_site_datasets')}/sites"
+    write_site_datasets(splits.assign_sites(prepared(spark, data_dir).train_examples(), "label"), path)
+    return spark.read.parquet(path).select("site", "conn_id", "features", "label")
+
+
 def assign_shards(
     spark: SparkSession, data_dir: str, max_shard_rows: int = 250_000, seed: int = 0
 ) -> DataFrame:

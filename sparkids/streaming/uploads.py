@@ -14,13 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkids.constants import FEATURES, TEXT_FEATURES
-from sparkids.functions.columns import argmax, class_name
-from sparkids.operators.features import standardize
 from sparkids.operators.lookup import maybe_broadcast
-from sparkids.operators.network import with_logits
 from sparkids.plans.prepare import Preprocessing
-from sparkids.plans.scoring import flag_bad_rows, upload_health
+from sparkids.plans.scoring import flag_bad_rows, upload_health, with_predictions
 
 WINDOW = "10 minutes"
 LATENESS_SECONDS = 2 * 3600
@@ -29,12 +25,8 @@ LATENESS_SECONDS = 2 * 3600
 def _score_batch(batch: DataFrame, prep: Preprocessing, layers) -> tuple[DataFrame, DataFrame]:
     flagged = flag_bad_rows(prep.encode(batch, suffix="_code"))
     health = upload_health(flagged)
-    good = flagged.where(~F.col("null_row") & ~F.col("unseen_row")).drop(*TEXT_FEATURES)
-    for c in TEXT_FEATURES:
-        good = good.withColumnRenamed(f"{c}_code", c)
-    scored = with_logits(standardize(good, prep.stats, FEATURES), layers)
-    scored = scored.withColumn("predicted_label", class_name(argmax("logits")))
-    return scored, health
+    good = flagged.where(~F.col("null_row") & ~F.col("unseen_row"))
+    return with_predictions(good, prep, layers), health
 
 
 def window_counts(scored: DataFrame) -> DataFrame:
@@ -57,7 +49,7 @@ def start_upload_scoring(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         scored, health = _score_batch(batch, prep, layers)
-        scored = scored.persist()
+        scored = scored.select("upload_id", "conn_id", "captured_at", "received_at", "predicted_label").persist()
         part = f"batch={batch_id:012d}"
         health.write.mode("overwrite").parquet(f"{out_dir}/health/{part}")
         scored.select("upload_id", "conn_id", "received_at", "predicted_label").write.mode("overwrite").parquet(

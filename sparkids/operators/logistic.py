@@ -2,9 +2,10 @@
 
 Objective: 0.5 * |w|^2 + C * sum_i log(1 + exp(-s_i (w.x_i + b))), s_i = +1
 for y = 1 and -1 for y = 0, intercept unpenalized, features unscaled. Each
-Newton iteration is one aggregation over the rows (gradient, Hessian and the
-objective at several trial step lengths, all partial-aggregated per task); only
-the (d+1)-vector and (d+1)x(d+1) matrix reach the driver.
+Newton step is one aggregation over the rows: objective, gradient and Hessian at
+the new point, partial-aggregated per task. Only when a full step overshoots is it
+halved, at one more aggregation each time. Just the (d+1)-vector and the
+(d+1)x(d+1) matrix reach the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkids.functions.columns import softplus
 
-_STEPS = (1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125)
+_HALVINGS = 30
 
 
 @dataclass
@@ -54,10 +55,14 @@ def fit_logistic(
     c: float = 1.0,
     weight: str | None = None,
     max_iter: int = 100,
-    tol: float = 1e-12,
+    tol: float = 1e-13,
 ) -> LogisticModel:
     """Fit the model on rows with 0/1 ``label``; pass a materialized ``df``,
-    since every iteration reads it once."""
+    since every iteration reads it once.
+
+    The fit ends when a step promises to lower the objective by less than
+    ``tol`` of its value, and fails when ``max_iter`` steps do not get there.
+    """
     features = tuple(features)
     d = len(features)
     w_row = F.col(weight).cast("double") if weight else F.lit(1.0)
@@ -67,46 +72,34 @@ def fit_logistic(
     pen = np.ones(d + 1)
     pen[-1] = 0.0
 
-    def objective(t: np.ndarray, loss_sum: float) -> float:
-        return 0.5 * float(np.sum(pen * t * t)) + c * loss_sum
-
-    it = 0
-    for it in range(1, max_iter + 1):
-        z = _margin(theta, features)
+    def measure(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Objective, gradient and Hessian at one point, in one pass."""
+        z = _margin(at, features)
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
         r = w_row * (p - y)
         h = w_row * p * (F.lit(1.0) - p)
-        aggs = [F.sum(w_row * (softplus(z) - y * z)).alias("loss")]
-        aggs += [F.sum(r * xs[j]).alias(f"g{j}") for j in range(d + 1)]
-        aggs += [F.sum(h * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(d + 1) for k in range(j, d + 1)]
-        row = df.agg(*aggs).first()
-        grad = pen * theta + c * np.array([row[f"g{j}"] or 0.0 for j in range(d + 1)])
-        hess = np.diag(pen).astype(float)
-        for j in range(d + 1):
-            for k in range(j, d + 1):
-                v = c * (row[f"h{j}_{k}"] or 0.0)
-                hess[j, k] += v
-                if j != k:
-                    hess[k, j] += v
+        pairs = [(j, k) for j in range(d + 1) for k in range(j, d + 1)]
+        sums = [w_row * (softplus(z) - y * z), *[r * x for x in xs], *[h * xs[j] * xs[k] for j, k in pairs]]
+        row = df.agg(*[F.coalesce(F.sum(v), F.lit(0.0)).alias(f"s{i}") for i, v in enumerate(sums)]).first()
+        hess = np.diag(pen)
+        for (j, k), v in zip(pairs, row[d + 2 :]):
+            hess[j, k] += c * v
+            hess[k, j] = hess[j, k]
+        return 0.5 * float(np.sum(pen * at * at)) + c * row[0], pen * at + c * np.array(row[1 : d + 2]), hess
+
+    value, grad, hess = measure(theta)
+    for it in range(1, max_iter + 1):
         step = -np.linalg.solve(hess, grad)
-        current = objective(theta, row["loss"] or 0.0)
-        trials = []
-        for a in _STEPS:
-            zt = _margin(theta + a * step, features)
-            trials.append(F.sum(w_row * (softplus(zt) - y * zt)).alias(f"t{len(trials)}"))
-        trial = df.agg(*trials).first()
-        chosen = None
-        for i, a in enumerate(_STEPS):
-            if objective(theta + a * step, trial[f"t{i}"] or 0.0) <= current + 1e-4 * a * float(grad @ step):
-                chosen = a
+        slope = float(grad @ step)
+        if -slope <= tol * max(1.0, abs(value)):  # the last step needs no check: its error is squared
+            return LogisticModel(features, (theta + step)[:-1], float((theta + step)[-1]), it)
+        for halving in range(_HALVINGS):
+            length = 0.5**halving
+            trial = measure(theta + length * step)
+            if trial[0] <= value + 1e-4 * length * slope:
                 break
-        if chosen is None:  # no step lowers the loss: the minimum, or a failure
-            if np.max(np.abs(grad)) > 1e-6 * max(1.0, abs(current)):
-                raise RuntimeError(f"no descent after {it} steps; largest gradient {np.max(np.abs(grad)):.3g}")
-            break
-        theta = theta + chosen * step
-        if np.max(np.abs(chosen * step) / (1.0 + np.abs(theta))) < tol:
-            break
-    else:
-        raise RuntimeError(f"the logistic regression did not converge in {max_iter} steps")
-    return LogisticModel(features, theta[:-1].copy(), float(theta[-1]), it)
+        else:
+            raise RuntimeError(f"no descent after {it} steps; largest gradient {np.max(np.abs(grad)):.3g}")
+        theta = theta + length * step
+        value, grad, hess = trial
+    raise RuntimeError(f"the logistic regression did not converge in {max_iter} steps")

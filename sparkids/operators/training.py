@@ -9,7 +9,7 @@ model and all bookkeeping are Spark aggregations.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkids.constants import SITE_CLASSES
 from sparkids.operators.network import Layers
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -115,7 +116,7 @@ def local_sgd(
 
 def train_sites(
     examples: DataFrame,
-    layers: Layers,
+    layers: Layers | Mapping[int, Layers],
     epochs: int = 3,
     batch_size: int = 32,
     lr: float = 0.01,
@@ -125,7 +126,8 @@ def train_sites(
     key: str = "conn_id",
 ) -> DataFrame:
     """Train a copy of ``layers`` on every (site, shard) group of
-    ``examples`` (key, site, shard, features, label).
+    ``examples`` (key, site, shard, features, label). ``layers`` is one model
+    for all sites or a model per site.
 
     Returns UPDATE_SCHEMA rows: one per trained unit (layer, unit, bias,
     weights) and one per epoch (epoch, batches, loss_sum), all with the
@@ -137,10 +139,11 @@ def train_sites(
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key, kind="stable")
         site, shard = int(pdf["site"].iloc[0]), int(pdf["shard"].iloc[0])
+        start = shipped.value[site] if isinstance(shipped.value, dict) else shipped.value
         x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
         y = pdf["label"].to_numpy().astype(np.int64)
         trained, report = local_sgd(
-            shipped.value, x, y, epochs, batch_size, lr, momentum, (seed, round, site, shard)
+            start, x, y, epochs, batch_size, lr, momentum, (seed, round, site, shard)
         )
         rows = []
         for layer, (w, b) in enumerate(trained):
@@ -185,74 +188,56 @@ def average_models(updates: DataFrame, weight: str = "n_rows", keys: Sequence[st
     )
 
 
-def linear_site_gradients(rows: DataFrame, layers: Layers, n_classes: int, n_features: int) -> DataFrame:
-    """Per site: row count and the summed gradient of the mean cross-entropy
-    of a linear model (logits = W x + b).
-
-    Each task reduces its Arrow batches to one partial sum per site with
-    NumPy; Spark then adds the partial sums cell by cell, so the shuffle
-    carries (sites x tasks) small rows whatever the row count.
+def linear_class_sums(rows: DataFrame, layers: Layers) -> DataFrame:
+    """Row count and summed cross-entropy gradient of a linear model (logits =
+    W x + b) for each class of ``rows`` (features, label), in one pass.
 
-    Returns (site, n_rows, layer 0, unit k, grad_bias, grad_weights).
+    Each task reduces its Arrow batches to one vector per class with NumPy;
+    Spark adds the vectors position by position. Returns (label, sums): the row
+    count, then the gradients of b and of W by row.
     """
     shipped = rows.sparkSession.sparkContext.broadcast(layers)
 
     def partial_sums(batches):
         ((w, b),) = shipped.value
-        acc: dict = {}
+        sums: dict = {}
         for pdf in batches:
-            for site, part in pdf.groupby("site"):
+            for label, part in pdf.groupby("label"):
                 x = np.stack(part["features"].to_numpy()).astype(np.float64)
-                y = part["label"].to_numpy().astype(np.int64)
-                z = x @ w.T + b
-                g = _softmax(z)
-                g[np.arange(len(y)), y] -= 1.0
-                cell = np.concatenate([g.sum(axis=0), (g.T @ x).ravel()])
-                n, tot = acc.get(int(site), (0, 0.0))
-                acc[int(site)] = (n + len(y), tot + cell)
-        if acc:
-            yield pd.DataFrame(
-                {"site": list(acc), "n_rows": [v[0] for v in acc.values()], "g": [v[1].tolist() for v in acc.values()]}
-            )
-
-    partial = rows.select("site", "features", "label").mapInPandas(
-        partial_sums, "site int, n_rows long, g array<double>"
-    )
-    cells = partial.select("site", "n_rows", F.posexplode("g").alias("_pos", "_v"))
-    summed = cells.groupBy("site", "_pos").agg(F.sum("_v").alias("_v"))
-    counts = partial.groupBy("site").agg(F.sum("n_rows").alias("n_rows"))
-    vectors = summed.groupBy("site").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_v"))), lambda c: c["_v"]).alias("g")
-    )
-    units = F.array(
-        *[
-            F.struct(
-                F.lit(0).alias("layer"),
-                F.lit(k).alias("unit"),
-                F.element_at("g", k + 1).alias("grad_bias"),
-                F.slice("g", n_classes + k * n_features + 1, n_features).alias("grad_weights"),
-            )
-            for k in range(n_classes)
-        ]
-    )
-    return vectors.join(counts, "site").select("site", "n_rows", F.inline(units))
-
-
-def linear_step(grads: DataFrame, layers: Layers, lr: float) -> DataFrame:
-    """Site models after one full-batch step: W - lr * (summed gradient / n)."""
-    (w, b), = layers
-    w_lit = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in w])
-    b_lit = F.array(*[F.lit(float(v)) for v in b])
-    n = F.col("n_rows").cast("double")
-    return grads.select(
-        "site",
-        "n_rows",
-        "layer",
-        "unit",
-        (F.element_at(b_lit, F.col("unit") + 1) - F.lit(lr) * F.col("grad_bias") / n).alias("bias"),
-        F.zip_with(
-            F.element_at(w_lit, F.col("unit") + 1), "grad_weights", lambda p, g: p - F.lit(lr) * g / n
-        ).alias("weights"),
-    )
-
+                g = _softmax(x @ w.T + b)
+                g[:, int(label)] -= 1.0
+                vector = np.concatenate([[len(x)], g.sum(axis=0), (g.T @ x).ravel()])
+                sums[int(label)] = sums.get(int(label), 0.0) + vector
+        if sums:
+            yield pd.DataFrame({"label": list(sums), "sums": [v.tolist() for v in sums.values()]})
+
+    partial = rows.select("features", "label").mapInPandas(partial_sums, "label int, sums array<double>")
+    cells = partial.select("label", F.posexplode("sums").alias("pos", "value"))
+    added = cells.groupBy("label", "pos").agg(F.sum("value").alias("value"))
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "value")))
+    return added.groupBy("label").agg(F.transform(in_order, lambda c: c["value"]).alias("sums"))
+
+
+def linear_round(
+    class_sums: Mapping[int, np.ndarray],
+    layers: Layers,
+    lr: float,
+    site_classes: Mapping[int, Sequence[int]] = SITE_CLASSES,
+) -> Layers:
+    """The averaged linear model after each site took one full-batch step.
 
+    ``class_sums`` holds, per class, the row count and the summed gradients of b
+    and W. A site's sums are those of its classes; it steps by its mean gradient
+    and weighs by its rows in the average. Sites without rows take no part.
+    """
+    ((w, b),) = layers
+    total, w_sum, b_sum = 0.0, np.zeros_like(w), np.zeros_like(b)
+    for classes in site_classes.values():
+        present = [class_sums[c] for c in classes if c in class_sums]
+        if present:
+            sums = np.sum(present, axis=0)
+            n, grad_b, grad_w = sums[0], sums[1 : 1 + len(b)], sums[1 + len(b) :].reshape(w.shape)
+            total += n
+            w_sum += n * (w - lr * grad_w / n)
+            b_sum += n * (b - lr * grad_b / n)
+    return [(w_sum / total, b_sum / total)]

@@ -3,27 +3,28 @@ weighted model averaging, for the linear model and the 41-64-32-5 network."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkids.constants import CATEGORIES, FEATURES, NETWORK_SHAPES
+from sparkids.constants import CATEGORIES, FEATURES, SITE_CLASSES
 from sparkids.functions.columns import argmax, cross_entropy
 from sparkids.operators import metrics
 from sparkids.operators.lookup import maybe_broadcast
-from sparkids.operators.network import collect_layers, layers_frame, with_logits
+from sparkids.operators.network import collect_layers, layers_frame, with_logits, with_round_logits
 from sparkids.operators.splits import assign_batches, assign_shards, assign_sites
 from sparkids.operators.training import (
     average_models,
     init_layers,
-    linear_site_gradients,
-    linear_step,
+    linear_class_sums,
+    linear_round,
     train_sites,
     zero_layers,
 )
 from sparkids.plans.prepare import Prepared, prepared
 from sparkids.session import shuffle_partitions, workspace
-from sparkids.sources.models import latest_complete, read_models, save_model
+from sparkids.sources.models import latest_complete, load_model, read_models, save_model
 from sparkids.sources.stores import save_confusion, save_history
 from sparkids.sources.tables import table
 from sparkids.sources.versioned import committed_versions
@@ -39,14 +40,19 @@ def _averaged_layers(site_models: DataFrame) -> list:
 
 def linear_rounds(prep: Prepared, rounds: int, lr: float = 0.01) -> list:
     """Averaged linear models after each round of one full-batch step per
-    site from the current model, starting at zero."""
-    rows = assign_sites(prep.train_examples(), "label").select("site", "features", "label")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    site from the current model, starting at zero.
+
+    A site's gradient is the sum of its classes' gradients, so each round
+    reads the examples once, whatever the number of sites they belong to.
+    """
+    rows = prep.train_examples().select("features", "label")
+    if rounds > 1:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     layers = zero_layers(N_FEATURES, len(CATEGORIES))
     history = []
     for _ in range(rounds):
-        grads = linear_site_gradients(rows, layers, len(CATEGORIES), N_FEATURES)
-        layers = _averaged_layers(linear_step(grads, layers, lr))
+        sums = {r["label"]: np.array(r["sums"]) for r in linear_class_sums(rows, layers).collect()}
+        layers = linear_round(sums, layers, lr)
         history.append(layers)
     rows.unpersist()
     return history
@@ -124,17 +130,20 @@ def train_sharded_sites(spark: SparkSession, data_dir: str, seed: int = 0, out_d
 
 
 def _evaluate(test: DataFrame, layers, weights: DataFrame):
-    """Accuracy, class-weighted batch loss and confusion of one model."""
+    """Accuracy, class-weighted batch loss and confusion of one model; the
+    holdout is scored once."""
     rows = (
         with_logits(test, layers)
         .withColumn("predicted", argmax("logits"))
         .join(maybe_broadcast(weights), "label", "left")
-        .withColumn("nll", cross_entropy("logits", "label"))
+        .select("batch", "label", "predicted", "weight", cross_entropy("logits", "label").alias("nll"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     per_batch = rows.groupBy("batch").agg((F.sum(F.col("weight") * F.col("nll")) / F.sum("weight")).alias("_l"))
     loss = per_batch.agg(F.avg("_l")).first()[0]
     acc = metrics.accuracy(rows, "label", "predicted").first()
-    cm = metrics.confusion_matrix(rows, "label", "predicted", CLASSES)
+    cm = metrics.confusion_matrix(rows, "label", "predicted", CLASSES).checkpoint(eager=True)
+    rows.unpersist()
     return acc["n_rows"], acc["accuracy"], loss, cm
 
 
@@ -146,6 +155,7 @@ def train_averaged_network(
     seed: int = 0,
     hidden: tuple[int, ...] = (64, 32),
     max_shard_rows: int = 250_000,
+    prep: Prepared | None = None,
 ) -> DataFrame:
     """Train the network across three overlapping sites for ``rounds``
     averaging rounds, checkpointing and evaluating every round.
@@ -156,11 +166,9 @@ def train_averaged_network(
     ``out_dir`` resumes after the last complete saved round.
     """
     out_dir = out_dir or workspace(spark, "train_averaged_network")
-    prep = prepared(spark, data_dir)
+    prep = prep or prepared(spark, data_dir)
     sizes = [N_FEATURES, *hidden, len(CATEGORIES)]
     shapes = tuple((o, i) for i, o in zip(sizes[:-1], sizes[1:]))
-    if shapes != NETWORK_SHAPES and hidden == (64, 32):
-        raise ValueError("unexpected network shape")
 
     examples_path = f"{out_dir}/site_examples"
     if not committed_versions(spark, f"{out_dir}/reports"):
@@ -211,3 +219,40 @@ def train_averaged_network(
     train.unpersist()
     test.unpersist()
     return reports.select("round", "site", "train_rows", "test_rows", "accuracy", "loss")
+
+
+def compare_site_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 3, seed: int = 0
+) -> DataFrame:
+    """What each site's model detects when trained alone, beside the averaged
+    model: recall per model and class on the holdout.
+
+    The lone models start from the same initial model, see the same examples
+    and train as many rounds; the shards of one site are still averaged.
+    """
+    out_dir = out_dir or workspace(spark, "compare_site_models")
+    prep = prepared(spark, data_dir)
+    train_averaged_network(spark, data_dir, out_dir, rounds, seed, prep=prep)
+    averaged = collect_layers(load_model(spark, f"{out_dir}/models", rounds))[rounds]
+    train = _grouped_for_training(spark, f"{out_dir}/site_examples")
+    alone = dict.fromkeys(SITE_CLASSES, init_layers([N_FEATURES, 64, 32, len(CATEGORIES)], seed))
+    for r in range(1, rounds + 1):
+        updates = train_sites(train, alone, seed=seed, round=r).where(F.col("layer").isNotNull())
+        updates = updates.checkpoint(eager=True)
+        alone = {site: _averaged_layers(updates.where(F.col("site") == site)) for site in alone}
+    train.unpersist()
+
+    models = {"averaged": averaged} | {f"site {site}": layers for site, layers in alone.items()}
+    learned = {"averaged": CLASSES} | {f"site {site}": classes for site, classes in SITE_CLASSES.items()}
+    class_rows = {r["label"]: r["count"] for r in prep.train_examples().groupBy("label").count().collect()}
+    cells = [(m, c, class_rows.get(c, 0) if c in learned[m] else 0) for m in models for c in CLASSES]
+    scored = with_round_logits(prep.test_examples(), models, key="model").withColumn("predicted", argmax("logits"))
+    hits = scored.groupBy("model", F.col("label").alias("class_code")).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("label") == F.col("predicted")).alias("correct_rows")
+    )
+    return (
+        spark.createDataFrame(cells, "model string, class_code int, train_rows bigint")
+        .join(hits, ["model", "class_code"], "left")
+        .fillna(0, ["test_rows", "correct_rows"])
+        .withColumn("recall", F.coalesce(F.try_divide("correct_rows", "test_rows"), F.lit(0.0)))
+    )

@@ -20,7 +20,8 @@ def latest_per_key(df: DataFrame, key: str = "conn_id", order: Sequence[str] = (
 
     A max over a struct led by the ordering columns: every task reduces its
     rows per key before the shuffle, so a hot key costs one row per task.
-    Remaining ties are identical rows.
+    Rows that still tie are compared by their other columns in order, null below
+    every value, so the row kept is always a whole one.
     """
     others = [c for c in df.columns if c != key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in (*order, *others)])).alias("_best")
@@ -43,5 +44,8 @@ def upsert_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 UPSERT_UPLOADS_SQL = f"""
 SELECT {", ".join(UPLOAD_COLUMNS)} FROM conn_uploads
-QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY received_at DESC, upload_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY conn_id
+    ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in ("received_at", "upload_id", "captured_at", *FEATURES, "label"))}
+) = 1
 """

@@ -27,9 +27,7 @@ from sparkids.llm.rows import stored
 from sparkids.llm.words import slices, split_words
 
 STATES = 8
-ROUNDS = 2
-# The starting point comes from more rounds over about so many texts.
-START_TEXTS, START_ROUNDS = 1500, 8
+ROUNDS = 10
 SYMBOL_SHARE = 1 / 250_000
 KNOWN_SHARE = 1 / 1_000_000
 UNSEEN = 0.1
@@ -172,10 +170,6 @@ def fit_markov(docs: DataFrame, text: str = "text", states: int = STATES) -> Mar
     model = np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(axis=0)
     if lexicon.total:
         shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-        ends = counts.where(F.col("token") == int(_END.view(np.int64))).first()["n"]
-        some = stored(texts.sample(min(1.0, START_TEXTS / ends), seed=7), "markov")
-        for _ in range(START_ROUNDS):
-            model = _round(some, shared, *model)
         for _ in range(ROUNDS):
             model = _round(texts, shared, *model)
     return MarkovModel(lexicon, counts, *model)

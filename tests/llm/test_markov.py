@@ -70,6 +70,13 @@ def test_base_score_and_counts_by_hand_and_better_than_the_base(spark, monkeypat
     assert np.allclose(model_mass, 1) and np.allclose(model.moves.sum(axis=1), 1)
 
 
+def test_every_round_sees_all_texts(spark):
+    rng = random.Random(2)
+    texts = [(" ".join(f"{kind}{rng.randrange(9)}" for kind in rng.choice(["aab", "bcc", "cab"]) for _ in range(4)),) for _ in range(1200)]
+    once, often = (fit_markov(spark.createDataFrame(texts * n, "text string"), states=3) for n in (1, 4))
+    assert np.allclose(once.moves, often.moves, atol=2e-3) and np.allclose(once.start, often.start, atol=2e-3)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, None)], "doc_id long, text string")
     untrained = fit_markov(docs.where("false"))

@@ -31,7 +31,6 @@ ROUNDS = 10
 SYMBOL_SHARE = 1 / 250_000
 KNOWN_SHARE = 1 / 1_000_000
 UNSEEN = 0.1
-SEGMENT = 128
 
 _END = np.uint64(0x5BF03635D1B2C8A7)
 
@@ -99,38 +98,47 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     return Lexicon(total, distinct, hashes, n, np.where(symbol, np.cumsum(symbol) - 1, size - 1), size)
 
 
-def _segments(symbols: np.ndarray, first: np.ndarray, blank: int) -> np.ndarray:
-    """Texts cut into columns of ``SEGMENT`` symbols, filled up with ``blank``."""
+def _side_by_side(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of texts from the longest to the shortest, each token's place
+    when first tokens of all texts come first, then second ones and so on, and
+    where each of these steps begins."""
     sizes = np.diff(first)
-    columns = np.r_[0, np.cumsum(-(-sizes // SEGMENT))]
-    place = np.arange(len(symbols)) - np.repeat(first[:-1], sizes)
-    out = np.full((SEGMENT, columns[-1]), blank, np.int32)
-    out[place % SEGMENT, np.repeat(columns[:-1], sizes) + place // SEGMENT] = symbols
-    return out
+    order = np.argsort(-sizes, kind="stable")
+    rank = np.empty(len(sizes), np.int64)
+    rank[order] = np.arange(len(sizes))
+    step = np.arange(first[-1]) - np.repeat(first[:-1], sizes)
+    begin = np.r_[0, np.cumsum(np.bincount(step))]
+    return order, begin[step] + np.repeat(rank, sizes), begin
 
 
-def _expect(seen: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Expected starts, transitions and emissions of many sequences at once."""
-    blank = len(emits)
-    chance = np.r_[emits, np.ones((1, len(start)))].astype(np.float32)
-    moves32 = moves.astype(np.float32)
-    steps, count = seen.shape
-    alpha, scale = np.empty((steps, count, len(start)), np.float32), np.empty((steps, count, 1), np.float32)
-    now = np.broadcast_to(start.astype(np.float32), (count, len(start)))
-    for t in range(steps):
-        now = (now @ moves32 if t else now) * chance[seen[t]]
-        scale[t] = np.maximum(now.sum(axis=1, keepdims=True), 1e-30)
-        now = alpha[t] = now / scale[t]
-    moved, back = np.zeros_like(moves), np.ones((count, len(start)), np.float32)
-    for t in range(steps - 1, 0, -1):
-        ahead = chance[seen[t]] * back / scale[t]
-        real = (seen[t] != blank)[:, None]
-        moved += moves * (alpha[t - 1].T @ (ahead * real))
-        alpha[t] *= back
-        back = ahead @ moves32.T
-    alpha[0] *= back
-    emitted = np.stack([np.bincount(seen.ravel(), alpha[:, :, k].ravel(), blank + 1)[:blank] for k in range(len(start))], axis=1)
-    return alpha[0].sum(axis=0, dtype=float), moved, emitted
+def _expect(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Expected starts, transitions and emissions of whole texts, side by side."""
+    states = len(start)
+    _, at, begin = _side_by_side(first)
+    seen = np.empty(len(places), np.int64)
+    seen[at] = places
+    ahead = emits.astype(np.float32)[seen]
+    start32, moves32, back32 = start.astype(np.float32), moves.astype(np.float32), np.ascontiguousarray(moves.T, np.float32)
+    alpha, ones = np.empty_like(ahead), np.ones(states, np.float32)
+    edges = begin.tolist()
+    steps = list(zip(edges[:-1], edges[1:], strict=True))
+    now = None
+    for a, b in steps:
+        now = (start32 if now is None else now[: b - a] @ moves32) * ahead[a:b]
+        scale = (now @ ones)[:, None]
+        now /= scale
+        ahead[a:b] /= scale
+        alpha[a:b] = now
+    beta = np.ones_like(alpha)
+    for (before, _), (a, b) in zip(steps[-2::-1], steps[:0:-1], strict=True):
+        ahead[a:b] *= beta[a:b]
+        np.matmul(ahead[a:b], back32, out=beta[before : before + b - a])
+    live = np.diff(begin)
+    previous = np.arange(live[0], len(seen)) - np.repeat(live[:-1], live[1:])
+    moved = moves * (alpha[previous].T @ ahead[live[0] :])
+    alpha *= beta
+    emitted = np.stack([np.bincount(seen, alpha[:, k], len(emits)) for k in range(states)], axis=1)
+    return alpha[: live[0]].sum(axis=0, dtype=float), moved, emitted
 
 
 def _round(docs: DataFrame, lexicon, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -144,8 +152,7 @@ def _round(docs: DataFrame, lexicon, start: np.ndarray, moves: np.ndarray, emits
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, first = _tokens(part.column("text"))
-                seen = _segments(lexicon.value.look_up(tokens)[0], first, len(emits))
-                begun, moved, emitted = _expect(seen, *model.value)
+                begun, moved, emitted = _expect(lexicon.value.look_up(tokens)[0], first, *model.value)
                 sums += np.r_[emitted, moved, begun[None]]
         rows = np.flatnonzero(sums.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(rows.astype(np.int32)), *map(pa.array, sums[rows].astype(np.float32).T)], ["row", *columns])

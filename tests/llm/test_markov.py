@@ -46,7 +46,7 @@ def test_forward_recursion_and_expected_counts_sum_over_all_paths():
                 moved[a, b] += p / total
     first = np.cumsum([0, *map(len, seen)])
     assert np.allclose(markov._likelihood(np.concatenate(seen), first, start, moves, emits), want)
-    got = markov._expect(markov._segments(np.concatenate(seen), first, 4), start, moves, emits)
+    got = markov._expect(np.concatenate(seen), first, start, moves, emits)
     for a, b in zip(got, (starts, moved, used), strict=True):
         assert np.allclose(a, b, atol=1e-4)
 
@@ -77,6 +77,25 @@ def test_every_round_sees_all_texts(spark):
     assert np.allclose(once.moves, often.moves, atol=2e-3) and np.allclose(once.start, often.start, atol=2e-3)
 
 
+def test_expected_counts_of_a_long_text_are_those_of_the_whole_sequence():
+    rng = np.random.default_rng(4)
+    start, moves, emits = np.array([1.0, 0.0]), np.array([[0.99, 0.01], [0.0, 1.0]]), np.array([[0.6, 0.5], [0.4, 0.5]])
+    seen = [rng.integers(0, 2, n) for n in (700, 3, 300)]
+    starts, moved, used = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 2))
+    for s in seen:  # a path stays in the first state for some words, then in the second
+        first, second = (np.r_[0, np.cumsum(np.log(emits[s, k]))] for k in (0, 1))
+        stay = np.arange(1, len(s) + 1)
+        chance = np.exp(first[stay] + (stay - 1) * np.log(0.99) + np.where(stay < len(s), np.log(0.01), 0) + second[-1] - second[stay])
+        chance /= chance.sum()
+        starts[0] += 1
+        moved += [[chance @ (stay - 1), chance[:-1].sum()], [0, chance[:-1] @ (len(s) - stay[:-1] - 1)]]
+        in_first = np.cumsum(chance[::-1])[::-1]
+        used += np.stack([np.bincount(s, x, 2) for x in (in_first, 1 - in_first)], axis=1)
+    got = markov._expect(np.concatenate(seen), np.cumsum([0, *map(len, seen)]), start, moves, emits)
+    for a, b in zip(got, (starts, moved, used), strict=True):
+        assert np.allclose(a, b, rtol=1e-3, atol=1e-2)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, None)], "doc_id long, text string")
     untrained = fit_markov(docs.where("false"))

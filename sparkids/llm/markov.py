@@ -1,74 +1,77 @@
 """A hidden Markov language model for scoring texts.
 
 Every word comes from one of a few latent states, and states follow each other
-with fixed probabilities. Baum-Welch rounds train the model: each task sums the
-expected transitions and emissions of its texts, and Spark adds them up. The
+with fixed probabilities. Baum-Welch rounds over all texts train the model; the
 scaled forward recursion then gives the exact likelihood of a whole text.
 
-Words that make up a fair share of all tokens are symbols of the model. All
-others are one more symbol, and within it each word has its share of the counts,
-so probabilities sum to 1 over all words. How many words can reach a share is
-bounded, so what tasks hold does not grow with the corpus; counts of rare words
-stay in a table that is joined.
+Every word of the training texts has its own emission probabilities. Texts are
+packed into blocks. In each round a block sends its words' expected emissions to
+buckets by hash; a bucket adds them up and answers each block with the sums of
+the words it sent. The most common words take a shorter way with the same sums:
+tasks add them up before they send them and get them back by broadcast. Their
+number is fixed, so what a task holds does not grow with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkids.llm.rows import stored
-from sparkids.llm.words import slices, split_words
+from sparkids.llm.words import mix, slices, split_words
+from sparkids.session import shuffle_partitions, workspace
 
 STATES = 8
 ROUNDS = 10
-SYMBOL_SHARE = 1 / 250_000
-KNOWN_SHARE = 1 / 1_000_000
+COMMON_WORDS = 500_000
 UNSEEN = 0.1
+BLOCK_BYTES = 8 << 20
 
 _END = np.uint64(0x5BF03635D1B2C8A7)
+_MESSAGE = "bucket int, block long, words binary, sums binary"
+# Instead of a block: sums of common words, and the finished sums of all others.
+_COMMON, _TABLE = -1, -2
+# Instead of a bucket: transitions, starts and sums over all words.
+_TOTALS = -1
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass
 class Lexicon:
-    """``total`` tokens and ``distinct`` ones; hashes and counts of common words
-    in order, and each one's symbol. Rare words share the last symbol."""
+    """``total`` tokens and ``distinct`` ones; hashes and counts of the common
+    words in the order of the hashes."""
 
     total: int
     distinct: int
     hashes: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
-    size: int
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and count of every token; the count is 0 if it isn't common."""
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are common, and the places of those."""
         if not len(self.hashes):
-            return np.full(len(tokens), self.size - 1), np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        known = self.hashes[at] == tokens
-        return np.where(known, self.symbols[at], self.size - 1), np.where(known, self.counts[at], 0)
-
-    @property
-    def rare(self) -> tuple[int, int]:
-        """Tokens and distinct words behind the last symbol."""
-        own = self.symbols < self.size - 1
-        return self.total - int(self.counts[own].sum()), self.distinct - int(own.sum())
+            return np.zeros(len(words), bool), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        common = self.hashes[at] == words
+        return common, at[common]
 
 
 @dataclass
 class MarkovModel:
+    """``emits`` has the expected emissions of common words and ``others`` those
+    of all other words; ``mass`` is what they are divided by."""
+
     lexicon: Lexicon
-    counts: DataFrame
     start: np.ndarray
     moves: np.ndarray
+    mass: np.ndarray
     emits: np.ndarray
+    others: DataFrame | None
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,22 +83,52 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            token, n = np.unique(_tokens(part.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], ["token", "n"])
+def _blocks(docs: DataFrame, id: Column, text: str) -> DataFrame:
+    """Texts in blocks: the distinct words of a block in order, the place of each
+    token's word among them (compressed, byte by byte), and each text's first token."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", BLOCK_BYTES):
+                tokens, first = _tokens(part.column("text"))
+                words, places = np.unique(tokens, return_inverse=True)
+                ids = pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part.column("id"))
+                planes = np.ascontiguousarray(places.astype(np.int32).view(np.uint8).reshape(-1, 4).T)
+                coded = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+                packed = [pa.array([x], pa.binary()) for x in (words.tobytes(), coded, first.astype(np.int64).tobytes())]
+                yield pa.RecordBatch.from_arrays([ids, *packed], ["ids", "words", "places", "first"])
+
+    rows = docs.select(id.alias("id"), F.col(text).alias("text"))
+    schema = T.StructType().add("ids", T.ArrayType(rows.schema["id"].dataType)).add("words", "binary").add("places", "binary").add("first", "binary")
+    return rows.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def _lexicon(counts: DataFrame) -> Lexicon:
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.where(F.col("n") >= max(2, total * KNOWN_SHARE)).toArrow()
-    hashes, n = common["token"].to_numpy().view(np.uint64), common["n"].to_numpy()
+def _read(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, ...]:
+    words, coded, first = (batch.column(name)[row].as_buffer() for name in ("words", "places", "first"))
+    first = np.frombuffer(first, np.int64)
+    planes = np.frombuffer(pa.decompress(coded, 4 * int(first[-1]), "zstd"), np.uint8).reshape(4, -1)
+    return np.frombuffer(words, np.uint64), np.ascontiguousarray(planes.T).view(np.int32).ravel(), first
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            words, places, _ = _read(batch, row)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(np.bincount(places))], ["token", "n"])
+
+
+def _lexicon(blocks: DataFrame) -> Lexicon:
+    """Common words are as many of the most frequent ones as ``COMMON_WORDS``
+    has room for, words of equal count together."""
+    counts = stored(blocks.select("words", "places", "first").mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "markov")
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow()
+    n, words = sizes["n"].to_numpy(), sizes["words"].to_numpy()
+    order = np.argsort(-n)
+    fit = n[order][np.cumsum(words[order]) <= COMMON_WORDS]
+    common = counts.where(F.col("n") >= int(fit[-1])).toArrow() if len(fit) else counts.limit(0).toArrow()
+    hashes = common["token"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    hashes, n = hashes[order], n[order]
-    symbol = n >= total * SYMBOL_SHARE
-    size = int(symbol.sum()) + 1
-    return Lexicon(total, distinct, hashes, n, np.where(symbol, np.cumsum(symbol) - 1, size - 1), size)
+    return Lexicon(int(n @ words), int(words.sum()), hashes[order], common["n"].to_numpy()[order])
 
 
 def _side_by_side(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,64 +174,161 @@ def _expect(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.
     return alpha[: live[0]].sum(axis=0, dtype=float), moved, emitted
 
 
-def _round(docs: DataFrame, lexicon, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One Baum-Welch round. Rows of the summed table are the symbols, then the
-    transitions from each state, then the starts."""
-    states = len(start)
-    model = docs.sparkSession.sparkContext.broadcast((start, moves, emits))
+def _likelihood(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each text's probability, by the forward recursion
+    over all texts side by side."""
+    order, at, begin = _side_by_side(first)
+    seen = np.empty(len(places), np.int64)
+    seen[at] = places
+    total, now = np.zeros(len(order)), None
+    for a, b in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True):
+        now = (start if now is None else now[: b - a] @ moves) * emits[seen[a:b]]
+        scale = now.sum(axis=1)
+        total[: b - a] += np.log(scale)
+        now = now / scale[:, None]
+    out = np.empty(len(order))
+    out[order] = total
+    return out
+
+
+def _messages(block: int, words: np.ndarray, sums: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Words in order and their sums, cut by bucket; buckets are ranges of hashes."""
+    home = ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    edges = np.searchsorted(home, np.arange(buckets + 1))
+    sums = sums.astype(np.float32)
+    return _rows([(k, block, words[a:b], sums[a:b]) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a])
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    bucket, block, words, sums = zip(*rows, strict=True) if rows else [()] * 4
+    packed = [pa.array([x.tobytes() for x in column], pa.binary()) for column in (words, sums)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(block, pa.int64()), *packed], ["bucket", "block", "words", "sums"])
+
+
+def _add_up(width: int, last: bool) -> Callable[[pa.Table], pa.Table]:
+    def add(messages: pa.Table) -> pa.Table:
+        """Sum the messages of one bucket by word. Each block gets the sums of the
+        words it sent, or after the ``last`` round one row keeps them all."""
+        bucket, blocks = messages["bucket"][0].as_py(), messages["block"].to_pylist()
+        words = [np.frombuffer(x.as_buffer(), np.uint64) for x in messages["words"]]
+        sums = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in messages["sums"]]).reshape(-1, width)
+        keys, at = np.unique(np.concatenate(words), return_inverse=True)
+        total = np.stack([np.bincount(at, sums[:, k], len(keys)) for k in range(width)], axis=1).astype(np.float32)
+        common, out, end = np.zeros(len(keys), bool), [], 0
+        for block, own in zip(blocks, words, strict=True):
+            mine, end = at[end : end + len(own)], end + len(own)
+            if block == _COMMON:
+                common[mine] = True
+            elif block >= 0 and not last:
+                out.append((bucket, block, own[:0], total[mine]))
+        if common.any():
+            out.append((bucket, _COMMON, keys[common], total[common]))
+        if last and not common.all():
+            out.append((bucket, _TABLE, keys[~common], total[~common]))
+        return pa.Table.from_batches([_rows(out)])
+
+    return add
+
+
+def _answered(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Blocks with the sums of their words that are not common, in order."""
+    parts = F.sort_array(F.collect_list(F.struct("bucket", "sums")))
+    return blocks.join(answers.where("block >= 0").groupBy("block").agg(parts["sums"].alias("sums")), "block", "left")
+
+
+def _emissions(batch: pa.RecordBatch, row: int, common: np.ndarray, at: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected emissions of a block's words, and the counts of those not common."""
+    width = emits.shape[1] + 1
+    others = np.frombuffer(b"".join(batch.column("sums")[row].as_py() or []), np.float32).reshape(-1, width)
+    out = np.empty((len(common), width - 1))
+    out[common], out[~common] = emits[at], others[:, :-1]
+    return out, others[:, -1]
+
+
+def _first_guess(words: np.ndarray, states: int) -> np.ndarray:
+    """Factors from 0.5 to 1.5 that depend on the word and state only."""
+    seeds = np.arange(1, states + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return 0.5 + mix(words[:, None] ^ seeds) / 2.0**64
+
+
+def _round(blocks: DataFrame, lexicon, shared, states: int, last: bool) -> DataFrame:
+    """The messages of one Baum-Welch round, added up. Both ``lexicon`` and the
+    model, ``shared``, are broadcast. Without a model, words are dealt to the
+    states by their counts and the first guess."""
+    buckets = shuffle_partitions(blocks.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(emits) + states + 1, states))
+        known = lexicon.value
+        sums, totals = np.zeros((len(known.hashes), states + 1)), np.zeros((states + 2, states + 1))
         for batch in batches:
-            for part in slices(batch, "text"):
-                tokens, first = _tokens(part.column("text"))
-                begun, moved, emitted = _expect(lexicon.value.look_up(tokens)[0], first, *model.value)
-                sums += np.r_[emitted, moved, begun[None]]
-        rows = np.flatnonzero(sums.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(rows.astype(np.int32)), *map(pa.array, sums[rows].astype(np.float32).T)], ["row", *columns])
-
-    columns = [f"s{k}" for k in range(states)]
-    schema = ", ".join(["row int", *[f"{c} float" for c in columns]])
-    found = docs.mapInArrow(run, schema).groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
-    sums = np.zeros((len(emits) + states + 1, states))
-    sums[found["row"].to_numpy()] = np.stack([found[c].to_numpy() for c in columns], axis=1)
-    emitted, moved, begun = sums[: len(emits)] + 0.01, sums[len(emits) : -1] + 0.01, sums[-1] + 0.01
-    return begun / begun.sum(), moved / moved.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0)
+            for row in range(len(batch)):
+                words, places, first = _read(batch, row)
+                common, at = known.look_up(words)
+                n = np.bincount(places)
+                if shared.value is None:
+                    emitted = n[:, None] * _first_guess(words, states)
+                else:
+                    start, moves, mass, emits = shared.value
+                    chance = (_emissions(batch, row, common, at, emits)[0] + UNSEEN / states) / mass
+                    begun, moved, emitted = _expect(places, first, start, moves, chance)
+                    totals[:-1, :-1] += np.r_[moved, begun[None]]
+                totals[-1, :-1] += emitted.sum(axis=0)
+                emitted = np.c_[emitted, n]
+                sums[at] += emitted[common]
+                yield _messages(batch.column("block")[row].as_py(), words[~common], emitted[~common], buckets)
+        seen = sums[:, -1] > 0
+        yield _messages(_COMMON, known.hashes[seen], sums[seen], buckets)
+        yield _rows([(_TOTALS, _COMMON, np.arange(states + 2, dtype=np.uint64), totals.astype(np.float32))])
+
+    return blocks.mapInArrow(run, _MESSAGE).groupBy("bucket").applyInArrow(_add_up(states + 1, last), _MESSAGE)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def fit_markov(docs: DataFrame, text: str = "text", states: int = STATES) -> MarkovModel:
     """Train on all texts; null counts as empty, which is one end token."""
-    texts = docs.select(F.col(text).alias("text"))
-    counts = stored(texts.mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "markov")
-    lexicon = _lexicon(counts)
-    weight = np.bincount(lexicon.symbols, lexicon.counts, lexicon.size) + UNSEEN
-    weight[-1] = lexicon.rare[0] + UNSEEN
-    emits = weight[:, None] * np.random.default_rng(7).uniform(0.5, 1.5, (lexicon.size, states))
-    model = np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(axis=0)
-    if lexicon.total:
-        shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-        for _ in range(ROUNDS):
-            model = _round(texts, shared, *model)
-    return MarkovModel(lexicon, counts, *model)
-
-
-def _likelihood(symbols: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each text's probability, by the forward recursion
-    over all texts side by side, the longest first."""
-    sizes = np.diff(first)
-    order = np.argsort(-sizes, kind="stable")
-    begin, left = first[:-1][order], -sizes[order]
-    total = np.zeros(len(sizes))
-    now = np.broadcast_to(start, (len(sizes), len(start)))
-    for t in range(int(sizes.max(initial=0))):
-        live = int(np.searchsorted(left, -t, "left"))  # texts with more than t symbols
-        now = (now[:live] @ moves if t else now[:live]) * emits[symbols[begin[:live] + t]]
-        scale = now.sum(axis=1)
-        total[:live] += np.log(scale)
-        now = now / scale[:, None]
-    out = np.empty(len(sizes))
-    out[order] = total
-    return out
+    spark = docs.sparkSession
+    packed = workspace(spark, "markov")
+    _blocks(docs, F.lit(0), text).drop("ids").write.parquet(packed)
+    blocks = spark.read.schema("words binary, places binary, first binary, block long").parquet(packed)
+    lexicon = _lexicon(blocks)
+    start, moves = np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
+    smooth = UNSEEN / states * (lexicon.distinct + 1)
+    if not lexicon.total:
+        return MarkovModel(lexicon, start, moves, np.full(states, smooth), np.zeros((0, states)), None)
+    known = spark.sparkContext.broadcast(lexicon)
+    model, answers, old = None, None, None
+    clean_up = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")  # no round reads the shuffles of another
+    try:
+        for k in range(ROUNDS + 1):
+            path = workspace(spark, "markov")
+            given = blocks.withColumn("sums", F.lit(None).cast("array<binary>")) if answers is None else _answered(blocks, answers)
+            shared = spark.sparkContext.broadcast(model)
+            _round(given, known, shared, states, k == ROUNDS).write.parquet(path)
+            shared.destroy()
+            if old:
+                _remove(spark, old)
+            answers, old = spark.read.schema(_MESSAGE).parquet(path), path
+            emits = np.zeros((len(lexicon.hashes), states), np.float32)
+            for row in answers.where(F.col("block") == _COMMON).toArrow().to_pylist():
+                words, sums = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sums"], np.float32).reshape(-1, states + 1)[:, :-1]
+                if row["bucket"] == _TOTALS:
+                    totals = sums.astype(float)
+                else:
+                    emits[np.searchsorted(lexicon.hashes, words)] = sums
+            if k:
+                moved, begun = totals[:states] + 0.01, totals[states] + 0.01
+                start, moves = begun / begun.sum(), moved / moved.sum(axis=1, keepdims=True)
+            model = start, moves, totals[-1] + smooth, emits
+    finally:
+        spark.conf.set(_CLEAN_UP, clean_up)
+    known.destroy()
+    _remove(spark, packed)
+    return MarkovModel(lexicon, *model, answers.where(F.col("block") == _TABLE))
 
 
 def score_texts(docs: DataFrame, model: MarkovModel, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,36 +340,35 @@ def score_texts(docs: DataFrame, model: MarkovModel, id: str = "doc_id", text: s
     and empty texts have the end only. A model trained on nothing gives every
     token the same chance.
     """
-    lexicon = model.lexicon
-    rare_total, rare_distinct = lexicon.rare
-    all_mass = lexicon.total + UNSEEN * (lexicon.distinct + 1)
-    rare_mass = rare_total + UNSEEN * (rare_distinct + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((lexicon, model.start, model.moves, model.emits))
+    states, buckets = len(model.start), shuffle_partitions(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.start, model.moves, model.mass, model.emits))
+    blocks = stored(_blocks(docs, F.col(id), text), "markov")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                words = np.frombuffer(batch.column("words")[row].as_buffer(), np.uint64)
+                words = words[~shared.value[0].look_up(words)[0]]
+                yield _messages(batch.column("block")[row].as_py(), words, np.zeros((len(words), states + 1)), buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, *chances = shared.value
+        lexicon, start, moves, mass, emits = shared.value
+        all_mass = lexicon.total + UNSEEN * (lexicon.distinct + 1)
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                tokens, first = _tokens(part.column("text"))
-                symbols, counts = lexicon.look_up(tokens)
-                logs = np.where(counts > 0, np.log10(counts + UNSEEN), 0.0)
-                add = lambda x: np.add.reduceat(x, first[:-1])
-                rare = symbols == lexicon.size - 1
-                other = counts == 0
-                score = _likelihood(symbols, first, *chances) / np.log(10) + add(np.where(rare, logs - np.log10(rare_mass), 0.0))
-                ends = np.r_[0, np.cumsum(other)][first]
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[other].view(np.int64)))
-                measures = [np.diff(first), add((~other).astype(np.int64)), add(logs) - np.diff(first) * np.log10(all_mass), score]
-                yield pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, measures), lists], [*names, "others"])
-
-    names = ["id", "n_tokens", "known", "base", "score"]
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    schema = rows.select("id").schema.add("n_tokens", "long").add("known", "long").add("base", "double").add("score", "double").add("others", T.ArrayType(T.LongType()))
-    scored = stored(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "markov")
-    others = scored.select("row", F.explode("others").alias("token")).join(model.counts, "token", "left")
-    found = others.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + UNSEEN)).alias("log"))
-    joined = scored.drop("others").join(found, "row", "left").withColumn("log", F.coalesce("log", F.lit(0.0)))
-    return joined.select(
-        F.col("id").alias(id), "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(lexicon.total).cast("long").alias("train_tokens"), (F.col("base") + F.col("log")).alias("base_score"), (F.col("score") + F.col("log")).alias("score"),
-    )
+            for row in range(len(batch)):
+                words, places, first = _read(batch, row)
+                common, at = lexicon.look_up(words)
+                chance, counts = _emissions(batch, row, common, at, emits)
+                n = np.empty(len(words))
+                n[common], n[~common] = lexicon.counts[at], counts
+                add = lambda x: np.add.reduceat(x[places], first[:-1])
+                score = _likelihood(places, first, start, moves, (chance + UNSEEN / states) / mass) / np.log(10)
+                measures = [np.diff(first), add((n > 0).astype(np.int64)), np.full(len(score), lexicon.total), add(np.log10((n + UNSEEN) / all_mass)), score]
+                yield pa.RecordBatch.from_arrays([batch.column("ids")[row].values, *map(pa.array, measures)], schema.names)
+
+    schema = docs.select(id).schema.add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double").add("score", "double")
+    messages = blocks.select("block", "words").mapInArrow(ask, _MESSAGE)
+    if model.others is not None:
+        messages = messages.union(model.others)
+    answers = messages.groupBy("bucket").applyInArrow(_add_up(states + 1, False), _MESSAGE)
+    return _answered(blocks, answers).mapInArrow(run, schema)

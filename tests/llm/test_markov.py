@@ -22,6 +22,10 @@ def _texts(rng, n):
     return out
 
 
+def _others(model):
+    return [np.frombuffer(r.sums, np.float32).reshape(-1, len(model.start) + 1)[:, :-1] for r in model.others.collect()]
+
+
 def test_forward_recursion_and_expected_counts_sum_over_all_paths():
     rng = np.random.default_rng(3)
     start, moves, emits = (x / x.sum(axis=-1, keepdims=True) for x in (rng.random(2), rng.random((2, 2)), rng.random((2, 4))))
@@ -52,8 +56,7 @@ def test_forward_recursion_and_expected_counts_sum_over_all_paths():
 
 
 def test_base_score_and_counts_by_hand_and_better_than_the_base(spark, monkeypatch):
-    monkeypatch.setattr(markov, "SYMBOL_SHARE", 1 / 300)
-    monkeypatch.setattr(markov, "KNOWN_SHARE", 1 / 2000)
+    monkeypatch.setattr(markov, "COMMON_WORDS", 40)
     rng = random.Random(8)
     train, held_out = [*_texts(rng, 400), None, ""], [*_texts(rng, 60), None, "", "A0 a0\tnew"]
     count = Counter(t for text in train for t in _tokens(text))
@@ -66,10 +69,30 @@ def test_base_score_and_counts_by_hand_and_better_than_the_base(spark, monkeypat
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(count[t] > 0 for t in tokens), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
     assert sum(r.score for r in got) > 0.85 * sum(r.base_score for r in got)
-    model_mass = model.emits.sum(axis=0)
+    emits = np.concatenate([model.emits, *_others(model)])
+    assert len(emits) == distinct and len(model.emits) <= 40
+    model_mass = ((emits + 0.1 / 4).sum(axis=0) + 0.1 / 4) / model.mass
     assert np.allclose(model_mass, 1) and np.allclose(model.moves.sum(axis=1), 1)
 
 
+def test_rare_words_have_their_own_emissions_whichever_way_they_take(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = []
+    for i in range(150):  # each rare word occurs twice, always among words of one kind
+        kind = "ab"[i // 2 % 2]
+        texts.append(" ".join([*(f"{kind}{rng.randrange(9)}" for _ in range(12)), f"rare{i // 2}", *(f"{kind}{rng.randrange(9)}" for _ in range(12))]))
+    train = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    mixed = [f"a1 a2 a3 rare{i} a4 a5" for i in range(4)]
+    docs = spark.createDataFrame(list(enumerate(mixed)), "doc_id long, text string")
+    scores = []
+    for common in (0, 20, 10**6):
+        monkeypatch.setattr(markov, "COMMON_WORDS", common)
+        scores.append([r.score for r in score_texts(docs, fit_markov(train, states=2)).orderBy("doc_id").collect()])
+    assert np.allclose(scores[0], scores[1], rtol=1e-3) and np.allclose(scores[0], scores[2], rtol=1e-3)
+    even, odd = scores[0][::2], scores[0][1::2]
+    assert min(even) > max(odd) + 0.5  # rare0 and rare2 belong to the a words
+
+
 def test_every_round_sees_all_texts(spark):
     rng = random.Random(2)
     texts = [(" ".join(f"{kind}{rng.randrange(9)}" for kind in rng.choice(["aab", "bcc", "cab"]) for _ in range(4)),) for _ in range(1200)]

@@ -7,6 +7,7 @@ Parquet before the next one starts, so a stopped run loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkids.llm.bpe import decode_ids, encode_texts, read_vocabulary
 from sparkids.llm.decontaminate import remove_contamination
@@ -23,9 +24,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle=3, distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group: the one with the smallest
+    id, or any one of several such rows. Rows are told apart by a number of their
+    own, as ids can be missing or occur twice."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "pipeline/rows")
+    groups = near_duplicates(rows.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row").alias("key"), "text"), shingle=3, distance=3, id="key")
+    return rows.join(groups.where("key = component_id").select("key.row"), "row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

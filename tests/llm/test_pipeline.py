@@ -18,3 +18,12 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert all(r.decodes and r.n_tokens == len(r.ids) > 0 and r.lang == "en" for r in got.values())
     assert all(got[i].text == docs[i] for i in (1, *range(10, 30)))
     assert shared not in got[4].text and len(got[5].text.split()) == 89
+
+
+def test_near_dedup_keeps_one_of_repeated_rows_and_rows_without_id(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (7, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (7, texts[3])], key=str)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from sparkids.llm.bpe import decode_ids, encode_texts, read_vocabulary
 from sparkids.llm.decontaminate import find_contamination
+from sparkids.llm.hard_negatives import mine_hard_negatives
+from sparkids.llm.jaccard import similar_texts
 from sparkids.llm.languages import fit_languages, predict_language
 from sparkids.llm.markov import fit_markov, score_texts
 from sparkids.llm.quality import rate_quality
 from sparkids.llm.repeats import remove_repeated_passages
+from sparkids.llm.search import rank_documents
 from sparkids.llm.sharding import shard_by_size
 from sparkids.llm.simhash import near_duplicates
 from sparkids.llm.warc import archive_pages, archived_pages, read_archive
@@ -95,3 +98,21 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures of repetition and the quality verdict for each document."""
     return rate_quality(table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def search_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def mine_embedding_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector. Every seventh vector gets the next
+    label, so some near neighbours differ in label."""
+    rows = table(spark, sf_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def group_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word sequences."""
+    return similar_texts(table(spark, sf_dir, "documents"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkids.llm.rows import REST, rest_of, unpack
+from sparkids.llm.rows import REST, Shared, rest_of, unpack
 from sparkids.llm.words import slices
 
 # The published split pattern of the vocabularies in .tiktoken files.
@@ -193,7 +193,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, pattern: str = PATTERN
 
     Null and empty texts have no ids. An existing column ``ids`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(docs.sparkSession, vocabulary)
     rows = docs.select(F.col(text).alias("text"), rest_of(docs, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +213,7 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Dat
     Null and empty lists give no bytes. An existing column ``decoded`` is
     replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(docs.sparkSession, vocabulary)
     rows = docs.select(F.col(ids).cast("array<int>").alias("ids"), rest_of(docs, ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

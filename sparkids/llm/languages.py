@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkids.llm.rows import REST, rest_of, stored, unpack
+from sparkids.llm.rows import REST, Shared, rest_of, stored, unpack
 from sparkids.llm.words import slices
 
 LONGEST_PIECE = 6
@@ -122,7 +122,7 @@ def fit_languages(docs: DataFrame, tokens: dict[bytes, int], text: str = "text",
     hashes = letter_pieces(tokens)
     chance = np.full((len(hashes) + 1, len(names)), 1.0 / (len(hashes) + 1))
     for _ in range(ROUNDS if names else 0):
-        model = docs.sparkSession.sparkContext.broadcast(LanguageModel(names, hashes, chance))
+        model = Shared(docs.sparkSession, LanguageModel(names, hashes, chance))
         counts = np.full(chance.shape, _SMOOTHING)
         expected = words.mapInArrow(_expect(model), "language int, piece int, n double").groupBy("language", "piece").agg(F.sum("n").alias("n"))
         found = expected.toArrow()
@@ -165,7 +165,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     nothing was learned. Ties go to the first language in alphabetical order.
     Existing columns ``lang_pred`` and ``score`` are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
     rows = docs.select(F.col(text).alias("text"), rest_of(docs, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkids.llm.rows import stored
+from sparkids.llm.rows import Shared, stored
 from sparkids.llm.words import mix, slices, split_words
 from sparkids.session import shuffle_partitions, workspace
 
@@ -32,6 +32,7 @@ ROUNDS = 10
 COMMON_WORDS = 500_000
 UNSEEN = 0.1
 BLOCK_BYTES = 8 << 20
+STRETCH = 1 << 18
 
 _END = np.uint64(0x5BF03635D1B2C8A7)
 _MESSAGE = "bucket int, block long, words binary, sums binary"
@@ -145,33 +146,58 @@ def _side_by_side(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _expect(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Expected starts, transitions and emissions of whole texts, side by side."""
+    """Expected starts, transitions and emissions of whole texts, side by side.
+
+    The forward recursion first runs to the end and keeps only what enters each
+    stretch of ``STRETCH`` tokens. Stretches are then finished from the last to the
+    first, so memory grows neither with the block nor with a text.
+    """
     states = len(start)
     _, at, begin = _side_by_side(first)
     seen = np.empty(len(places), np.int64)
     seen[at] = places
-    ahead = emits.astype(np.float32)[seen]
-    start32, moves32, back32 = start.astype(np.float32), moves.astype(np.float32), np.ascontiguousarray(moves.T, np.float32)
-    alpha, ones = np.empty_like(ahead), np.ones(states, np.float32)
-    edges = begin.tolist()
-    steps = list(zip(edges[:-1], edges[1:], strict=True))
-    now = None
-    for a, b in steps:
-        now = (start32 if now is None else now[: b - a] @ moves32) * ahead[a:b]
-        scale = (now @ ones)[:, None]
-        now /= scale
-        ahead[a:b] /= scale
-        alpha[a:b] = now
-    beta = np.ones_like(alpha)
-    for (before, _), (a, b) in zip(steps[-2::-1], steps[:0:-1], strict=True):
-        ahead[a:b] *= beta[a:b]
-        np.matmul(ahead[a:b], back32, out=beta[before : before + b - a])
-    live = np.diff(begin)
-    previous = np.arange(live[0], len(seen)) - np.repeat(live[:-1], live[1:])
-    moved = moves * (alpha[previous].T @ ahead[live[0] :])
-    alpha *= beta
-    emitted = np.stack([np.bincount(seen, alpha[:, k], len(emits)) for k in range(states)], axis=1)
-    return alpha[: live[0]].sum(axis=0, dtype=float), moved, emitted
+    emits32, start32, moves32, back32 = (np.ascontiguousarray(x, np.float32) for x in (emits, start, moves, moves.T))
+    ones, edges = np.ones(states, np.float32), begin.tolist()
+
+    def forward(a: int, b: int, now: np.ndarray | None, ahead: np.ndarray, alpha: np.ndarray | None) -> np.ndarray:
+        """Run over steps a to b; the chances ``ahead`` are scaled on the way."""
+        for low, high in zip(edges[a:b], edges[a + 1 : b + 1], strict=True):
+            part = ahead[low - edges[a] : high - edges[a]]
+            now = (start32 if now is None else now[: high - low] @ moves32) * part
+            scale = (now @ ones)[:, None]
+            now /= scale
+            if alpha is not None:
+                part /= scale
+                alpha[low - edges[a] : high - edges[a]] = now
+        return now
+
+    cuts = [*np.unique(np.searchsorted(begin, np.arange(0, begin[-1], STRETCH))).tolist(), len(edges) - 1]
+    stretches, enter = list(zip(cuts[:-1], cuts[1:], strict=True)), [None]
+    for a, b in stretches[:-1]:
+        enter.append(forward(a, b, enter[-1], emits32[seen[edges[a] : edges[b]]], None))
+    moved, emitted, beyond = np.zeros((states, states)), np.zeros((len(emits), states)), np.zeros((0, states), np.float32)
+    for (a, b), before in zip(stretches[::-1], enter[::-1], strict=True):
+        words = seen[edges[a] : edges[b]]
+        ahead = emits32[words]
+        alpha, beta = np.empty_like(ahead), np.ones_like(ahead)
+        forward(a, b, before, ahead, alpha)
+        beta[edges[b - 1] - edges[a] :][: len(beyond)] = beyond
+        steps = [x - edges[a] for x in edges[a : b + 1]]
+        for k in range(len(steps) - 2, 0, -1):
+            low, high = steps[k], steps[k + 1]
+            ahead[low:high] *= beta[low:high]
+            np.matmul(ahead[low:high], back32, out=beta[steps[k - 1] : steps[k - 1] + high - low])
+        ahead[: steps[1]] *= beta[: steps[1]]
+        beyond = ahead[: steps[1]] @ back32
+        live = np.diff(steps)
+        previous = np.arange(live[0], len(words)) - np.repeat(live[:-1], live[1:])
+        moved += alpha[previous].T @ ahead[live[0] :]
+        if before is not None:
+            moved += before[: live[0]].T @ ahead[: live[0]]
+        alpha *= beta
+        for k in range(states):
+            emitted[:, k] += np.bincount(words, alpha[:, k], len(emits))
+    return alpha[: live[0]].sum(axis=0, dtype=float), moves * moved, emitted
 
 
 def _likelihood(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> np.ndarray:
@@ -299,7 +325,7 @@ def fit_markov(docs: DataFrame, text: str = "text", states: int = STATES) -> Mar
     smooth = UNSEEN / states * (lexicon.distinct + 1)
     if not lexicon.total:
         return MarkovModel(lexicon, start, moves, np.full(states, smooth), np.zeros((0, states)), None)
-    known = spark.sparkContext.broadcast(lexicon)
+    known = Shared(spark, lexicon)
     model, answers, old = None, None, None
     clean_up = spark.conf.get(_CLEAN_UP, "false")
     spark.conf.set(_CLEAN_UP, "true")  # no round reads the shuffles of another
@@ -307,7 +333,7 @@ def fit_markov(docs: DataFrame, text: str = "text", states: int = STATES) -> Mar
         for k in range(ROUNDS + 1):
             path = workspace(spark, "markov")
             given = blocks.withColumn("sums", F.lit(None).cast("array<binary>")) if answers is None else _answered(blocks, answers)
-            shared = spark.sparkContext.broadcast(model)
+            shared = Shared(spark, model)
             _round(given, known, shared, states, k == ROUNDS).write.parquet(path)
             shared.destroy()
             if old:
@@ -341,7 +367,7 @@ def score_texts(docs: DataFrame, model: MarkovModel, id: str = "doc_id", text: s
     token the same chance.
     """
     states, buckets = len(model.start), shuffle_partitions(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.start, model.moves, model.mass, model.emits))
+    shared = Shared(docs.sparkSession, (model.lexicon, model.start, model.moves, model.mass, model.emits))
     blocks = stored(_blocks(docs, F.col(id), text), "markov")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,9 +6,12 @@ struct column, so no column of the input can clash with a name used inside.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkids.session import workspace
@@ -31,6 +34,26 @@ def unpack(df: DataFrame, like: DataFrame, made: Sequence[str]) -> DataFrame:
     return df.select(*old, *[c for c in made if c not in like.columns])
 
 
+class Shared:
+    """A broadcast of any object of this package. It is sent with its class, so
+    executors need no copy of the package."""
+
+    def __init__(self, spark: SparkSession, value: Any) -> None:
+        self._data, self._value = spark.sparkContext.broadcast(cloudpickle.dumps(value)), None
+
+    def __getstate__(self) -> dict:
+        return {"_data": self._data, "_value": None}
+
+    @property
+    def value(self) -> Any:
+        if self._value is None:
+            self._value = pickle.loads(self._data.value)
+        return self._value
+
+    def destroy(self) -> None:
+        self._data.destroy()
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet in a new folder of the shared working folder and
     read it back. What is built on the result never recomputes ``df``, and a

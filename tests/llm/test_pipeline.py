@@ -27,3 +27,19 @@ def test_near_dedup_keeps_one_of_repeated_rows_and_rows_without_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (7, texts[3])], key=str)
+
+
+def test_columns_of_any_name_come_back_unchanged(spark, tmp_path):
+    rng = random.Random(4)
+    names = ["ids", "n_tokens", "n_words", "n_removed", "row", "kept", "rest", "key", "decodes", "items"]
+    text = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(50))
+    rows = [(i, text() if i != 5 else None, *range(i, i + len(names))) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "an item of four words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert got.columns == [*docs.columns, "n_tokens_", "ids_", "decodes_"]
+    assert sorted(tuple(r)[: len(docs.columns)] for r in got.collect()) == [r for r in rows if r[1]]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), str(tmp_path)).collect() == []
+        assert stage(spark, docs, str(tmp_path)).columns[: len(docs.columns)] == docs.columns

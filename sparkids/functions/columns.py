@@ -69,8 +69,3 @@ def cross_entropy(logits: Column | str, label: Column | str) -> Column:
     lg = F.col(logits) if isinstance(logits, str) else logits
     y = F.col(label) if isinstance(label, str) else label
     return log_sum_exp(lg) - F.element_at(lg, y + 1)
-
-
-def softplus(x: Column) -> Column:
-    """log(1 + exp(x)) without overflow."""
-    return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from sparkids.operators.lookup import maybe_broadcast
 from sparkids.operators.positions import ordinal_codes
+from sparkids.operators.summaries import describe, merge_summaries, summarize
 
 
 def text_columns(df: DataFrame, exclude: Sequence[str] = ("label",)) -> list[str]:
@@ -79,23 +80,17 @@ def encode(
 def fit_scaler(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per-feature mean and population standard deviation over all rows.
 
-    Returns (feature, mean, scale); scale is 1 for a constant column. The
-    features are unpivoted and aggregated per feature, with partial
-    aggregation on every task before the (feature-sized) shuffle.
+    Returns (feature, mean, scale); scale is 1 for a constant column.
     """
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
-        [], list(cols), "feature", "x"
-    )
-    stats = long.groupBy("feature").agg(
-        F.avg("x").alias("mean"),
-        F.stddev_pop("x").alias("sd"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-    )
-    flat = (F.col("lo") == F.col("hi")) | (F.col("sd") == 0)
-    return stats.select(
-        "feature", "mean", F.when(flat, F.lit(1.0)).otherwise(F.col("sd")).alias("scale")
-    )
+    return scaler_from_summaries(summarize(df, cols, sketches=False))
+
+
+def scaler_from_summaries(summaries: DataFrame) -> DataFrame:
+    """The scaler of all rows behind stored summaries. A new capture only adds its
+    own summary; earlier captures are not read again."""
+    merged = describe(merge_summaries(summaries))
+    flat = (F.col("low") == F.col("high")) | (F.col("sd") == 0)
+    return merged.select(F.col("column").alias("feature"), "mean", F.when(flat, 1.0).otherwise(F.col("sd")).alias("scale"))
 
 
 def scaler_values(scaler: DataFrame) -> dict[str, tuple[float, float]]:
@@ -119,8 +114,3 @@ def standardize(
     for c in cols:
         any_null = any_null | F.col(c).isNull()
     return df.withColumn(out, F.when(~any_null, F.array(*values)))
-
-
-def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
-    """Pack columns as doubles into one array, in order (no scaling)."""
-    return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in cols]))

@@ -2,22 +2,28 @@
 
 Objective: 0.5 * |w|^2 + C * sum_i log(1 + exp(-s_i (w.x_i + b))), s_i = +1
 for y = 1 and -1 for y = 0, intercept unpenalized, features unscaled. Each
-Newton step is one aggregation over the rows: objective, gradient and Hessian at
-the new point, partial-aggregated per task. Only when a full step overshoots is it
-halved, at one more aggregation each time. Just the (d+1)-vector and the
-(d+1)x(d+1) matrix reach the driver.
+Newton step is one pass over the rows for objective, gradient and Hessian at the
+new point: every task adds up its blocks of rows by matrix products, and Spark
+adds up the tasks' arrays. Only when a full step overshoots is it halved, at one
+more pass each time. Just the (d+1)-vector and half of the (d+1)x(d+1) matrix reach
+the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkids.functions.columns import softplus
+from sparkids.operators.arrays import add_arrays
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _HALVINGS = 30
 
@@ -41,11 +47,26 @@ class LogisticModel:
         return F.when(self.score() > 0, 1).otherwise(0).cast("int")
 
 
-def _margin(theta: np.ndarray, features: Sequence[str]) -> Column:
-    z = F.lit(float(theta[-1]))
-    for j, name in enumerate(features):
-        z = z + F.lit(float(theta[j])) * F.col(name).cast("double")
-    return z
+def _measure(rows: DataFrame, at: np.ndarray) -> np.ndarray:
+    """Loss, gradient and the Hessian's upper triangle, summed over ``rows``, which
+    have the features, ``_y`` and ``_w`` (the weight), in this order."""
+    shipped = rows.sparkSession.sparkContext.broadcast(at)
+
+    def add_blocks(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        theta = shipped.value
+        upper = np.triu_indices(len(theta))
+        total = np.zeros(1 + len(theta) + len(upper[0]))
+        for block in blocks:
+            values = block.to_numpy(np.float64)
+            y, weight = values[:, -2], values[:, -1]
+            x = np.column_stack([values[:, :-2], np.ones(len(values))])
+            z = x @ theta
+            p = np.exp(-np.logaddexp(0.0, -z))
+            hessian = (x * (weight * p * (1.0 - p))[:, None]).T @ x
+            total += np.concatenate([[weight @ (np.logaddexp(0.0, z) - y * z)], x.T @ (weight * (p - y)), hessian[upper]])
+        yield pd.DataFrame({"sums": [total.tolist()]})
+
+    return np.array(add_arrays(rows.mapInPandas(add_blocks, "sums array<double>"), "sums").first()["sums"])
 
 
 def fit_logistic(
@@ -65,27 +86,21 @@ def fit_logistic(
     """
     features = tuple(features)
     d = len(features)
-    w_row = F.col(weight).cast("double") if weight else F.lit(1.0)
-    y = F.col(label).cast("double")
-    xs = [F.col(f).cast("double") for f in features] + [F.lit(1.0)]
+    columns = [*features, label, *([weight] if weight else [])]
+    rows = df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(columns)])
+    if not weight:
+        rows = rows.withColumn("_w", F.lit(1.0))
     theta = np.zeros(d + 1)
     pen = np.ones(d + 1)
     pen[-1] = 0.0
 
     def measure(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Objective, gradient and Hessian at one point, in one pass."""
-        z = _margin(at, features)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-        r = w_row * (p - y)
-        h = w_row * p * (F.lit(1.0) - p)
-        pairs = [(j, k) for j in range(d + 1) for k in range(j, d + 1)]
-        sums = [w_row * (softplus(z) - y * z), *[r * x for x in xs], *[h * xs[j] * xs[k] for j, k in pairs]]
-        row = df.agg(*[F.coalesce(F.sum(v), F.lit(0.0)).alias(f"s{i}") for i, v in enumerate(sums)]).first()
-        hess = np.diag(pen)
-        for (j, k), v in zip(pairs, row[d + 2 :]):
-            hess[j, k] += c * v
-            hess[k, j] = hess[j, k]
-        return 0.5 * float(np.sum(pen * at * at)) + c * row[0], pen * at + c * np.array(row[1 : d + 2]), hess
+        sums = _measure(rows, at)
+        half = np.zeros((d + 1, d + 1))
+        half[np.triu_indices(d + 1)] = sums[d + 2 :]
+        hess = np.diag(pen) + c * (half + half.T - np.diag(np.diag(half)))
+        return 0.5 * float(np.sum(pen * at * at)) + c * sums[0], pen * at + c * sums[1 : d + 2], hess
 
     value, grad, hess = measure(theta)
     for it in range(1, max_iter + 1):

@@ -2,8 +2,6 @@
 losses and per-round summaries of site reports.
 
 Every operator accepts ``by`` columns so one job covers all rounds or sites.
-Confusion cells come from one grouped aggregation with a conditional count per
-cell, so zero cells exist without joining against a grid.
 """
 
 from __future__ import annotations
@@ -34,25 +32,16 @@ def confusion_matrix(
     predicted: str = "predicted",
 ) -> DataFrame:
     """Rows (by..., actual, predicted, n) for every pair of ``classes``,
-    zero cells included."""
-    cells = [(a, p) for a in classes for p in classes]
-    counts = df.groupBy(*by).agg(
-        *[
-            F.count_if((F.col(label) == a) & (F.col(pred) == p)).alias(f"_c{i}")
-            for i, (a, p) in enumerate(cells)
-        ]
-    )
-    grid = F.array(
-        *[
-            F.struct(
-                F.lit(a).cast("int").alias(actual),
-                F.lit(p).cast("int").alias(predicted),
-                F.col(f"_c{i}").alias("n"),
-            )
-            for i, (a, p) in enumerate(cells)
-        ]
-    )
-    return counts.select(*by, F.inline(grid))
+    zero cells included.
+
+    Only pairs that occur are counted; the others are filled in afterwards, so
+    thousands of classes are no more work for the rows than a few.
+    """
+    codes = F.lit(list(classes)).cast("array<int>")
+    found = df.groupBy(*by, F.col(label).cast("int").alias(actual), F.col(pred).cast("int").alias(predicted)).agg(F.count(F.lit(1)).alias("n"))
+    groups = found.select(*by).distinct() if by else df.sparkSession.range(1)
+    cells = groups.select(*by, F.explode(codes).alias(actual)).withColumn(predicted, F.explode(codes))
+    return cells.join(found, [*by, actual, predicted], "left").fillna(0, ["n"]).select(*by, actual, predicted, "n")
 
 
 def recall_from_confusion(cm: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -17,10 +17,17 @@ from pyspark.sql import types as T
 
 from sparkids.operators.lookup import maybe_broadcast
 from sparkids.operators.positions import prefix_positions
+from sparkids.operators.summaries import describe, summarize
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 _Q_NAMES = ("q05", "q25", "q50", "q75", "q95")
 
+# Values that the frequent-item sketch reports and follows for each column. It may
+# miss values that make up _SKETCH_ERROR / _TRACKED of the rows, never more frequent ones.
+_CANDIDATES = 1000
+_TRACKED = 10_000
+_SKETCH_ERROR = 3.5
+
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [
@@ -36,11 +43,17 @@ def text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 def profile_table(df: DataFrame) -> DataFrame:
     """rows, duplicate_rows (rows minus distinct rows, nulls equal), columns,
-    numeric_columns, text_columns."""
+    numeric_columns, text_columns.
+
+    Rows are compared by a digest of 128 bits, which is all that is shuffled.
+    """
     fields = df.schema.fields
     n_num = sum(isinstance(f.dataType, T.NumericType) for f in fields)
     n_text = sum(isinstance(f.dataType, T.StringType) for f in fields)
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    names = [F.col(f"`{c}`") for c in df.columns]
+    parts = [x for c in names for x in (c, c.isNull())]  # the hash alone skips nulls
+    digests = df.select(F.xxhash64(F.lit(0), *parts).alias("_a"), F.xxhash64(F.lit(1), *parts).alias("_b"))
+    groups = digests.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
@@ -177,30 +190,16 @@ def profile_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def profile_columns_approx(df: DataFrame, cols: Sequence[str], rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
-    """Approximate distinct counts (HyperLogLog++) and quantiles (Greenwald-
-    Khanna sketches) in one aggregation; missing counts stay exact."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"m{i}"),
-            F.approx_count_distinct(x, rsd).alias(f"d{i}"),
-            F.percentile_approx(x, list(QUANTILES), accuracy).alias(f"q{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"m{i}").cast("long").alias("missing"),
-                F.col(f"d{i}").cast("double").alias("distinct_approx"),
-                *[F.element_at(F.col(f"q{i}"), j + 1).alias(name) for j, name in enumerate(_Q_NAMES)],
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return stats.select(F.inline(rows))
+def profile_columns_approx(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Approximate distinct counts and quantiles in one aggregation; missing
+    counts stay exact."""
+    return profile_summaries(summarize(df, cols))
+
+
+def profile_summaries(summaries: DataFrame) -> DataFrame:
+    """The same from stored summaries, merged or not, without their rows."""
+    found = describe(summaries, dict(zip(_Q_NAMES, QUANTILES)))
+    return found.select("column", F.col("missing").cast("long"), "distinct_approx", *_Q_NAMES)
 
 
 def profile_histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
@@ -230,22 +229,43 @@ def profile_histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> Da
     )
 
 
+def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, value, n) for every non-null value."""
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], list(cols), "column", "value")
+    return long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _frequent_values(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """(column, value) of the values that a frequent-item sketch finds, and the
+    number of all values in each column."""
+    sketch = [F.expr(f"approx_top_k(cast(`{c}` AS string), {_CANDIDATES}, {_TRACKED})").alias(f"_v{i}") for i, c in enumerate(cols)]
+    found = df.agg(*sketch, *[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)]).first()
+    values = [(c, v["item"]) for i, c in enumerate(cols) for v in found[f"_v{i}"] or [] if v["item"] is not None]
+    return df.sparkSession.createDataFrame(values, "column string, value string"), {c: found[f"_n{i}"] for i, c in enumerate(cols)}
+
+
 def profile_top_values(df: DataFrame, cols: Sequence[str], top: int = 10) -> DataFrame:
     """The ``top`` most frequent non-null values per text column; ties go to
-    the smaller value. The rank filter lets Spark keep only each task's
-    leading rows per column before the shuffle."""
-    values = (
-        df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-        .unpivot([], list(cols), "column", "value")
-        .where(F.col("value").isNotNull())
-    )
-    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    the smaller value.
+
+    A sketch picks candidates, which are then counted exactly. That settles every
+    column whose leading values are clearly more frequent than a value the sketch
+    may have missed, without a shuffle of its values. The values of other columns
+    are all counted.
+    """
+    candidates, sizes = _frequent_values(df, cols)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+    counts = df.select(F.inline(pairs)).join(F.broadcast(candidates), ["column", "value"]).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.checkpoint(eager=True)  # at most _CANDIDATES rows a column
     w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
-    return (
-        counts.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= top)
-        .select("column", "rank", "value", F.col("n").cast("long"))
-    )
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    counted = {r[0]: r[1] for r in counts.groupBy("column").agg(F.sum("n")).collect()}
+    least = {r["column"]: r["n"] for r in ranked.where(F.col("rank") == top).collect()}
+    open_ = [c for c in cols if counted.get(c, 0) < sizes[c] and least.get(c, 0) <= _SKETCH_ERROR * sizes[c] / _TRACKED]
+    if open_:
+        rest = _value_counts(df, open_).withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+        ranked = ranked.where(~F.col("column").isin(open_)).unionByName(rest)
+    return ranked.select("column", "rank", "value", F.col("n").cast("long"))
 
 
 def _pearson(df: DataFrame, num: Sequence[str]) -> DataFrame:
@@ -281,21 +301,10 @@ def _uncertainty(df: DataFrame, cat: Sequence[str]) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(cat) for b in cat[i + 1 :]]
     if not pairs:
         return None
-    exploded = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(k).alias("pair"),
-                        F.col(a).cast("string").alias("va"),
-                        F.col(b).cast("string").alias("vb"),
-                    )
-                    for k, (a, b) in enumerate(pairs)
-                ]
-            )
-        ).alias("p")
-    ).select("p.*").where(F.col("va").isNotNull() & F.col("vb").isNotNull())
-    joint = exploded.groupBy("pair", "va", "vb").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    combined = df.groupBy(*[F.col(c).cast("string").alias(c) for c in cat]).agg(F.count(F.lit(1)).alias("_n"))
+    named = [F.struct(F.lit(k).alias("pair"), F.col(a).alias("va"), F.col(b).alias("vb")) for k, (a, b) in enumerate(pairs)]
+    both = combined.select("_n", F.inline(F.array(*named))).where(F.col("va").isNotNull() & F.col("vb").isNotNull())
+    joint = both.groupBy("pair", "va", "vb").agg(F.sum("_n").cast("double").alias("n"))
     nlogn = F.col("n") * F.log(F.col("n"))
     h_ab = joint.groupBy("pair").agg(F.sum("n").alias("N"), F.sum(nlogn).alias("s_ab"))
     h_a = joint.groupBy("pair", "va").agg(F.sum("n").alias("n")).groupBy("pair").agg(F.sum(nlogn).alias("s_a"))
@@ -331,24 +340,17 @@ def _correlation_ratio(df: DataFrame, cat: Sequence[str], num: Sequence[str]) ->
     pairs = [(c, x) for c in cat for x in num]
     if not pairs:
         return None
-    exploded = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(k).alias("pair"),
-                        F.col(c).cast("string").alias("g"),
-                        F.col(x).cast("double").alias("v"),
-                    )
-                    for k, (c, x) in enumerate(pairs)
-                ]
-            )
-        ).alias("p")
-    ).select("p.*").where(F.col("g").isNotNull() & F.col("v").isNotNull())
-    groups = exploded.groupBy("pair", "g").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.avg("v").alias("m"), F.var_pop("v").alias("s2"),
-        F.min("v").alias("lo"), F.max("v").alias("hi"),
-    )
+    # One row per text column and input row; each group holds the moments of all numbers.
+    numbers = [F.col(x).cast("double").alias(f"_x{j}") for j, x in enumerate(num)]
+    named = F.array(*[F.struct(F.lit(i).alias("_c"), F.col(c).cast("string").alias("g")) for i, c in enumerate(cat)])
+    kinds = {"n": F.count, "m": F.avg, "s2": F.var_pop, "lo": F.min, "hi": F.max}
+    moments = [f(f"_x{j}").alias(f"{name}{j}") for j in range(len(num)) for name, f in kinds.items()]
+    wide = df.select(*numbers, F.inline(named)).where(F.col("g").isNotNull()).groupBy("_c", "g").agg(*moments)
+    each = [
+        F.struct((F.col("_c") * len(num) + j).alias("pair"), *[F.col(f"{name}{j}").cast("double").alias(name) for name in kinds])
+        for j in range(len(num))
+    ]
+    groups = wide.select(F.inline(F.array(*each))).where("n > 0")
     totals = groups.groupBy("pair").agg(
         (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("_M"), (F.min("lo") < F.max("hi")).alias("_varies")
     )

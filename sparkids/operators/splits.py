@@ -75,6 +75,21 @@ def site_summary(
     )
 
 
+def _numbered(df: DataFrame, key: str, by: Sequence[str], order: Sequence[str], hashed: int | None = None) -> DataFrame:
+    """One row per key of ``df`` with ``_copies`` and ``_start``, the rows before
+    it in ``order``.
+
+    Only the keys are sorted and numbered; the other columns join their key
+    afterwards and are shuffled once. A null key fails the job.
+    """
+    checked = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null in {key}"))).otherwise(F.col(key))
+    keys = df.select(*by, checked.alias(key)).groupBy(*by, key).agg(F.count(F.lit(1)).alias("_n"))
+    if hashed is not None:
+        keys = keys.withColumn("_h", _seeded_order(key, hashed))
+    places = prefix_positions(keys, order, by, weight="_n", out="_start").select(*by, key, "_start")
+    return _collapse(df, key, by).join(places, [*by, key])
+
+
 def _collapse(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     others = [c for c in df.columns if c not in (key, *by)]
     return df.groupBy(*by, key).agg(
@@ -97,36 +112,56 @@ def assign_shards(
     n = ceil(N / max_shard_rows) shards, and shard i holds exactly
     floor((i+1)N/n) - floor(iN/n) rows of a seeded random order."""
     by = list(by)
-    placed = prefix_positions(
-        _collapse(df, key, by).withColumn("_h", _seeded_order(key, seed)),
-        ["_h", key],
-        by,
-        weight="_copies",
-        out="_start",
-    )
-    sizes = placed.groupBy(*by).agg(F.sum("_copies").alias("_N")).withColumn(
+    placed = _numbered(df, key, by, ["_h", key], hashed=seed)
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_N")).withColumn(
         "_shards", F.ceil(F.col("_N") / F.lit(max_shard_rows))
     )
     rows = copy_positions(placed.join(maybe_broadcast(sizes), by), "_start", "_copies", "_p")
-    return rows.withColumn("shard", F.expr(SHARD_OF_POSITION).cast("int")).drop("_h", "_start", "_copies", "_p", "_N", "_shards")
+    return rows.withColumn("shard", F.expr(SHARD_OF_POSITION).cast("int")).drop("_start", "_copies", "_p", "_N", "_shards")
 
 
 def assign_batches(df: DataFrame, key: str, size: int = 32, by: Sequence[str] = ()) -> DataFrame:
     """Add ``batch`` = floor(position / size) with rows in ``key`` order;
     the last batch may be short."""
-    placed = prefix_positions(_collapse(df, key, by), [key], by, weight="_copies", out="_start")
-    rows = copy_positions(placed, "_start", "_copies", "_p")
+    rows = copy_positions(_numbered(df, key, by, [key]), "_start", "_copies", "_p")
     return rows.withColumn("batch", F.floor(F.col("_p") / F.lit(size)).cast("long")).drop(
         "_start", "_copies", "_p"
     )
 
 
+def kth_smallest(df: DataFrame, value: str, k: int) -> tuple[int, int]:
+    """The k-th smallest (from 1) of the whole numbers in ``value``, and how many
+    rows are smaller.
+
+    Nothing is sorted: each pass counts rows by the next 16 bits of their value
+    and keeps only those that share all bits so far with the one looked for.
+    """
+    inside, before, count, shift = F.lit(True), 0, None, 64
+    while shift:
+        shift = 0 if count is not None and count <= 1 << 16 else shift - 16
+        leading = F.shiftright(F.col(value).cast("long"), shift)
+        for found, count in sorted(df.where(inside).groupBy(leading).count().collect()):
+            if before + count >= k:
+                break
+            before += count
+        inside = leading == found
+    return found, before
+
+
 def train_test_split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     """Add ``in_holdout``: exactly ceil(test_size * N) rows, chosen by a seeded
-    hash order of ``key`` that does not depend on partitioning."""
-    collapsed = _collapse(df, key, ()).withColumn("_h", _seeded_order(key, seed)).checkpoint(eager=True)
-    total = collapsed.agg(F.sum("_copies")).first()[0] or 0
-    k = math.ceil(test_size * total)
-    placed = prefix_positions(collapsed, ["_h", key], (), weight="_copies", out="_start")
-    rows = copy_positions(placed, "_start", "_copies", "_p")
-    return rows.withColumn("in_holdout", F.col("_p") < F.lit(k)).drop("_h", "_start", "_copies", "_p")
+    hash order of ``key`` that does not depend on partitioning.
+
+    The last hash of the holdout is found by counting, so rows are neither sorted
+    nor shuffled. ``df`` is read a few times; pass a stored table.
+    """
+    hashed = df.withColumn("_h", _seeded_order(key, seed))
+    k = math.ceil(test_size * df.count())
+    if not k:
+        return df.withColumn("in_holdout", F.lit(False))
+    edge, before = kth_smallest(hashed, "_h", k)
+    clear = hashed.where(F.col("_h") != edge).withColumn("in_holdout", F.col("_h") < edge)
+    # Copies of the key at the edge may fall on both sides.
+    last = prefix_positions(_collapse(hashed.where(F.col("_h") == edge), key, ()), [key], (), weight="_copies", out="_start")
+    last = copy_positions(last, "_start", "_copies", "_p").withColumn("in_holdout", F.col("_p") < k - before)
+    return clear.unionByName(last.select(*clear.columns)).drop("_h")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkids.constants import SITE_CLASSES
+from sparkids.operators.arrays import add_arrays
 from sparkids.operators.network import Layers
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -212,10 +213,7 @@ def linear_class_sums(rows: DataFrame, layers: Layers) -> DataFrame:
             yield pd.DataFrame({"label": list(sums), "sums": [v.tolist() for v in sums.values()]})
 
     partial = rows.select("features", "label").mapInPandas(partial_sums, "label int, sums array<double>")
-    cells = partial.select("label", F.posexplode("sums").alias("pos", "value"))
-    added = cells.groupBy("label", "pos").agg(F.sum("value").alias("value"))
-    in_order = F.array_sort(F.collect_list(F.struct("pos", "value")))
-    return added.groupBy("label").agg(F.transform(in_order, lambda c: c["value"]).alias("sums"))
+    return add_arrays(partial, "sums", ["label"])
 
 
 def linear_round(

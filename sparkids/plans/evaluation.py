@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkids.constants import CATEGORIES
-from sparkids.functions.columns import argmax, cross_entropy
+from sparkids.functions.columns import argmax
 from sparkids.operators import metrics
 from sparkids.operators.lookup import maybe_broadcast
 from sparkids.operators.network import collect_layers, score_rounds, with_logits
@@ -96,11 +96,8 @@ def evaluate_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = No
     batches = assign_batches(prep.test_examples(), "conn_id", 32).checkpoint(eager=True)
     scored = score_rounds(batches, table(spark, data_dir, "net_weights"))
     rows = _weighted_rows(prep, scored.withColumn("predicted", argmax("logits")))
-    rows = rows.withColumn("nll", cross_entropy("logits", "label")).checkpoint(eager=True)
-    per_batch = rows.groupBy("round", "batch").agg(
-        (F.sum(F.col("weight") * F.col("nll")) / F.sum("weight")).alias("_batch_loss")
-    )
-    loss = per_batch.groupBy("round").agg(F.avg("_batch_loss").alias("loss"))
+    rows = rows.select("round", "batch", "label", "predicted", "weight", "logits").checkpoint(eager=True)
+    loss = metrics.batch_loss(rows, "logits", "label", "weight", "batch", by=("round",))
     acc = metrics.accuracy(rows, "label", "predicted", by=("round",))
     out_dir = out_dir or workspace(spark, "evaluate_rounds")
     cm = metrics.confusion_matrix(rows, "label", "predicted", CLASSES, by=("round",))

@@ -90,7 +90,7 @@ def coefficients_frame(spark: SparkSession, model: LogisticModel) -> DataFrame:
 def _holdout_predictions(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or workspace(spark, "login_classifier")
     login_vocab(auth_log(spark, data_dir)).write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
-    rows = model_rows(spark, data_dir, spark.read.parquet(f"{out_dir}/vocabulary"))
+    rows = model_rows(spark, data_dir, spark.read.parquet(f"{out_dir}/vocabulary")).checkpoint(eager=True)
     split = train_test_split(rows, "login_id", 0.3, 42).checkpoint(eager=True)
     model = fit_logistic(split.where(~F.col("in_holdout")), LOGIN_FEATURES, "success", c=1.0)
     coefficients_frame(spark, model).write.mode("overwrite").parquet(f"{out_dir}/coefficients")

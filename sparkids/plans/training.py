@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkids.constants import CATEGORIES, FEATURES, SITE_CLASSES
-from sparkids.functions.columns import argmax, cross_entropy
+from sparkids.functions.columns import argmax
 from sparkids.operators import metrics
 from sparkids.operators.lookup import maybe_broadcast
 from sparkids.operators.network import collect_layers, layers_frame, with_logits, with_round_logits
@@ -23,7 +23,8 @@ from sparkids.operators.training import (
     zero_layers,
 )
 from sparkids.plans.prepare import Prepared, prepared
-from sparkids.session import shuffle_partitions, workspace
+from sparkids.session import workspace
+from sparkids.sources.buckets import read_bucketed, save_bucketed
 from sparkids.sources.models import latest_complete, load_model, read_models, save_model
 from sparkids.sources.stores import save_confusion, save_history
 from sparkids.sources.tables import table
@@ -94,11 +95,10 @@ def site_examples(prep: Prepared, max_shard_rows: int = 250_000, seed: int = 0)
     )
 
 
-def _grouped_for_training(spark: SparkSession, path: str) -> DataFrame:
-    """Stored site examples, hash-partitioned by (site, shard) and persisted
-    for the training rounds that read them."""
-    stored = spark.read.parquet(path)
-    return stored.repartition(shuffle_partitions(spark), "site", "shard").persist(StorageLevel.MEMORY_AND_DISK)
+def store_site_examples(prep: Prepared, path: str, max_shard_rows: int = 250_000, seed: int = 0) -> DataFrame:
+    """Store the site examples in buckets by (site, shard): they are shuffled once,
+    and no training round shuffles them again."""
+    return save_bucketed(site_examples(prep, max_shard_rows, seed), path, ("site", "shard"))
 
 
 def epoch_losses(spark: SparkSession, data_dir: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
@@ -106,9 +106,9 @@ def epoch_losses(spark: SparkSession, data_dir: str, seed: int = 0, out_dir: str
     initial network: batches and the sum of the batch mean losses."""
     prep = prepared(spark, data_dir)
     path = f"{out_dir or workspace(spark, 'epoch_losses')}/site_examples"
-    site_examples(prep, seed=seed).write.mode("overwrite").parquet(path)
+    train = store_site_examples(prep, path, seed=seed)
     layers = init_layers([N_FEATURES, 64, 32, len(CATEGORIES)], seed)
-    updates = train_sites(_grouped_for_training(spark, path), layers, seed=seed, round=1)
+    updates = train_sites(train, layers, seed=seed, round=1)
     return (
         updates.where(F.col("epoch").isNotNull())
         .groupBy("site", "epoch")
@@ -122,8 +122,7 @@ def train_sharded_sites(spark: SparkSession, data_dir: str, seed: int = 0, out_d
     prep = prepared(spark, data_dir)
     start = collect_layers(latest_complete(table(spark, data_dir, "net_weights"), 3))[3]
     path = f"{out_dir or workspace(spark, 'train_sharded_sites')}/site_examples"
-    site_examples(prep, seed=seed).write.mode("overwrite").parquet(path)
-    updates = train_sites(_grouped_for_training(spark, path), start, seed=seed, round=4)
+    updates = train_sites(store_site_examples(prep, path, seed=seed), start, seed=seed, round=4)
     return updates.where(F.col("layer").isNotNull()).select(
         "site", "shard", "n_rows", "layer", "unit", "bias", "weights"
     )
@@ -136,11 +135,10 @@ def _evaluate(test: DataFrame, layers, weights: DataFrame):
         with_logits(test, layers)
         .withColumn("predicted", argmax("logits"))
         .join(maybe_broadcast(weights), "label", "left")
-        .select("batch", "label", "predicted", "weight", cross_entropy("logits", "label").alias("nll"))
+        .select("batch", "label", "predicted", "weight", "logits")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    per_batch = rows.groupBy("batch").agg((F.sum(F.col("weight") * F.col("nll")) / F.sum("weight")).alias("_l"))
-    loss = per_batch.agg(F.avg("_l")).first()[0]
+    loss = metrics.batch_loss(rows, "logits", "label", "weight", "batch").first()["loss"]
     acc = metrics.accuracy(rows, "label", "predicted").first()
     cm = metrics.confusion_matrix(rows, "label", "predicted", CLASSES).checkpoint(eager=True)
     rows.unpersist()
@@ -172,8 +170,8 @@ def train_averaged_network(
 
     examples_path = f"{out_dir}/site_examples"
     if not committed_versions(spark, f"{out_dir}/reports"):
-        site_examples(prep, max_shard_rows, seed).write.mode("overwrite").parquet(examples_path)
-    train = _grouped_for_training(spark, examples_path)
+        store_site_examples(prep, examples_path, max_shard_rows, seed)
+    train = read_bucketed(spark, examples_path)
     site_rows = train.groupBy("site").agg(F.count(F.lit(1)).alias("train_rows")).collect()
     test = assign_batches(prep.test_examples(), "conn_id", 32).persist(StorageLevel.MEMORY_AND_DISK)
     weights = metrics.class_weights(prep.train_examples().select("label"), "label", CLASSES).select(
@@ -211,13 +209,11 @@ def train_averaged_network(
         previous = [v for v in committed_versions(spark, f"{out_dir}/reports") if v < r]
         if previous:
             report = spark.read.parquet(f"{out_dir}/reports/v={previous[-1]}").unionByName(report)
+        save_history(metrics.accuracy_history(report.withColumn("run_id", F.lit(0).cast("long"))), f"{out_dir}/history")
         report.write.mode("overwrite").parquet(f"{out_dir}/reports/v={r}")
+    test.unpersist()
     final = committed_versions(spark, f"{out_dir}/reports")[-1]
     reports = spark.read.parquet(f"{out_dir}/reports/v={final}")
-    history = metrics.accuracy_history(reports.withColumn("run_id", F.lit(0).cast("long")))
-    save_history(history, f"{out_dir}/history")
-    train.unpersist()
-    test.unpersist()
     return reports.select("round", "site", "train_rows", "test_rows", "accuracy", "loss")
 
 
@@ -234,13 +230,12 @@ def compare_site_models(
     prep = prepared(spark, data_dir)
     train_averaged_network(spark, data_dir, out_dir, rounds, seed, prep=prep)
     averaged = collect_layers(load_model(spark, f"{out_dir}/models", rounds))[rounds]
-    train = _grouped_for_training(spark, f"{out_dir}/site_examples")
+    train = read_bucketed(spark, f"{out_dir}/site_examples")
     alone = dict.fromkeys(SITE_CLASSES, init_layers([N_FEATURES, 64, 32, len(CATEGORIES)], seed))
     for r in range(1, rounds + 1):
         updates = train_sites(train, alone, seed=seed, round=r).where(F.col("layer").isNotNull())
         updates = updates.checkpoint(eager=True)
         alone = {site: _averaged_layers(updates.where(F.col("site") == site)) for site in alone}
-    train.unpersist()
 
     models = {"averaged": averaged} | {f"site {site}": layers for site, layers in alone.items()}
     learned = {"averaged": CLASSES} | {f"site {site}": classes for site, classes in SITE_CLASSES.items()}

@@ -16,3 +16,7 @@ SITE_CLASSES = {0: (0, 1, 2), 1: (1, 2, 3), 2: (2, 3, 4)}
 
 # Layer shapes (outputs, inputs) of the connection classifier network.
 NETWORK_SHAPES = ((64, 41), (32, 64), (5, 32))
+
+# Training rows of each class code in the full labelled capture. Losses weighted by
+# them can be compared between runs on different data.
+CLASS_COUNTS = (67343, 45927, 11656, 995, 52)

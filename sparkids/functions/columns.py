@@ -18,10 +18,15 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def strip_lower(col: Column | str) -> Column:
-    """Remove leading and trailing white space (Unicode-aware) and lower-case."""
+def strip(col: Column | str) -> Column:
+    """Remove leading and trailing white space (Unicode-aware)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(c, rf"^{_EDGE_SPACE}+|{_EDGE_SPACE}+$", ""))
+    return F.regexp_replace(c, rf"^{_EDGE_SPACE}+|{_EDGE_SPACE}+$", "")
+
+
+def strip_lower(col: Column | str) -> Column:
+    """The same in lower case."""
+    return F.lower(strip(col))
 
 
 def recode(col: Column | str, mapping: Mapping[str, int]) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkids.functions.columns import cross_entropy
@@ -148,6 +148,12 @@ def class_weights(df: DataFrame, label: str, classes: Sequence[int]) -> DataFram
     )
 
 
+def given_weights(spark: SparkSession, counts: Sequence[int]) -> DataFrame:
+    """The same for class counts that are given instead of counted."""
+    rows = [(code, n, 1.0 / n if n else None) for code, n in enumerate(counts)]
+    return spark.createDataFrame(rows, "class_code int, n_rows long, weight double")
+
+
 def weighted_loss(
     df: DataFrame, logits: str, label: str, weight: str, by: Sequence[str] = ()
 ) -> DataFrame:

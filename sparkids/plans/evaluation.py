@@ -7,16 +7,18 @@ aggregations keyed by round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkids.constants import CATEGORIES
+from sparkids.constants import CATEGORIES, CLASS_COUNTS, FEATURES, SITE_CLASSES
 from sparkids.functions.columns import argmax
 from sparkids.operators import metrics
 from sparkids.operators.lookup import maybe_broadcast
-from sparkids.operators.network import collect_layers, score_rounds, with_logits
-from sparkids.operators.splits import assign_batches
-from sparkids.plans.prepare import Prepared, prepared
+from sparkids.operators.network import collect_layers, complete_rounds, score_rounds, with_logits
+from sparkids.operators.splits import assign_batches, filter_classes
+from sparkids.plans.prepare import Prepared, fit_preprocessing, prepared
 from sparkids.session import workspace
 from sparkids.sources.models import latest_complete
 from sparkids.sources.tables import table
@@ -40,10 +42,12 @@ def predict_test_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_logits(spark: SparkSession, data_dir: str, round: int = 3) -> DataFrame:
-    """Raw logits of saved round ``round`` on the prepared holdout rows."""
-    prep = prepared(spark, data_dir)
+    """Raw logits of saved round ``round`` on the prepared holdout rows, whose labels
+    are not needed."""
+    train, test = table(spark, data_dir, "conn_train"), table(spark, data_dir, "conn_test")
     layers = collect_layers(latest_complete(table(spark, data_dir, "net_weights"), round))[round]
-    return with_logits(prep.test_examples(), layers).select("conn_id", "logits")
+    features = fit_preprocessing(train, test).transform(test.select("conn_id", *FEATURES))
+    return with_logits(features, layers).select("conn_id", "logits")
 
 
 def confusion_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +109,26 @@ def evaluate_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return acc.join(loss, "round").select(
         F.col("round").cast("int"), F.col("n_rows").cast("long"), "accuracy", "loss"
     )
+
+
+def evaluate_site_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and loss of each complete round on all holdout rows and on those of
+    each site's classes, with batches of the group's own rows.
+
+    The loss is weighted by given class counts, so it does not depend on the
+    capture at hand. A site without holdout rows has null figures.
+    """
+    test = prepared(spark, data_dir).test_examples()
+    groups = {"all": CLASSES} | {f"site {site}": classes for site, classes in SITE_CLASSES.items()}
+    parts = [filter_classes(test, "label", classes).withColumn("group", F.lit(name)) for name, classes in groups.items()]
+    batches = assign_batches(reduce(DataFrame.unionByName, parts), "conn_id", 32, by=("group",))
+    models = table(spark, data_dir, "net_weights")
+    weights = metrics.given_weights(spark, CLASS_COUNTS).select(F.col("class_code").alias("label"), "weight")
+    scored = score_rounds(batches, models).withColumn("predicted", argmax("logits")).join(F.broadcast(weights), "label")
+    rows = scored.select("round", "group", "batch", "label", "predicted", "weight", "logits").checkpoint(eager=True)
+    keys = ["round", "group"]
+    found = metrics.accuracy(rows, "label", "predicted", by=keys).join(
+        metrics.batch_loss(rows, "logits", "label", "weight", "batch", by=keys), keys
+    )
+    every = complete_rounds(models).select("round", F.explode(F.lit(list(groups))).alias("group"))
+    return every.join(found, keys, "left").fillna(0, ["n_rows"]).select(F.col("round").cast("int"), "group", "n_rows", "accuracy", "loss")

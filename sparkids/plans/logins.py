@@ -3,11 +3,11 @@ login-success classifier."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkids.functions.columns import yes_no_flag
+from sparkids.functions.columns import strip, yes_no_flag
 from sparkids.operators import metrics
 from sparkids.operators.features import encode, fit_vocabulary
 from sparkids.operators.logistic import LogisticModel, fit_logistic
@@ -113,6 +113,50 @@ def login_confusion(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+# Monitoring ---------------------------------------------------------------
+
+
+def failure_bursts(logs: DataFrame, pause_seconds: int = 1800, least_failed: int = 10) -> DataFrame:
+    """Bursts of mostly failed logins by source address.
+
+    Logins of an address belong to one burst while none comes more than
+    ``pause_seconds`` after the one before. Logins within one such span of time
+    always do, so they are added up first, and only the spans of an address are put
+    in order. A burst counts if it has ``least_failed`` failed attempts, which are
+    at least half of all.
+    """
+    at = F.unix_micros("logged_at")
+    once = logs.dropDuplicates(["login_id"]).withColumn("address", strip("ip_address")).where("address <> ''")
+    once = once.withColumn("span", F.floor(at / (pause_seconds * 1_000_000)))
+    sums = {
+        "logins": F.count(F.lit(1)),
+        "attempts": F.coalesce(F.sum("login_attempts"), F.lit(0)),
+        "failed_attempts": F.coalesce(F.sum("failed_attempts"), F.lit(0)),
+        "successes": F.count_if(yes_no_flag("success") == 1),
+    }
+    spans = once.groupBy("address", "span").agg(
+        F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"), *[v.alias(k) for k, v in sums.items()]
+    )
+    in_order = Window.partitionBy("address").orderBy("span")
+    gap = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    first = F.when(gap <= pause_seconds * 1_000_000, 0).otherwise(1)
+    spans = spans.withColumn("first", first).withColumn("burst", F.sum("first").over(in_order)).checkpoint(eager=True)
+    users = once.select("address", "span", "username").distinct().join(spans.select("address", "span", "burst"), ["address", "span"])
+    users = users.groupBy("address", "burst").agg(F.count_distinct("username").alias("users"))
+    bursts = spans.groupBy("address", "burst").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(k).alias(k) for k in sums]
+    )
+    bursts = bursts.where((F.col("failed_attempts") >= least_failed) & (2 * F.col("failed_attempts") >= F.col("attempts")))
+    return bursts.join(users, ["address", "burst"]).select(
+        "address", "started_at", "ended_at", "logins", "users", "attempts", "failed_attempts", "successes"
+    )
+
+
+def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of failed logins, with the accounts tried and the logins that got through."""
+    return failure_bursts(auth_log(spark, data_dir))
+
+
 # Inspection ---------------------------------------------------------------
 
 

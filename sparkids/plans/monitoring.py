@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from sparkids.constants import CATEGORIES, FEATURES, TEXT_FEATURES
 from sparkids.operators.drift import feature_drift
 from sparkids.operators.inspection import describe_columns
+from sparkids.operators.summaries import describe, merge_summaries, summarize
 from sparkids.operators.taxonomy import with_class_code
 from sparkids.plans.prepare import captures
+from sparkids.session import workspace
 from sparkids.sources.tables import table
 
 PROJECT_TABLES = (
@@ -81,6 +83,30 @@ def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def save_daily_summaries(uploads: DataFrame, path: str) -> None:
+    """Store one summary per UTC day of receipt and numeric feature. Days that
+    ``uploads`` holds are replaced, all others stay."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    daily = summarize(uploads.withColumn("day", day), [f for f in FEATURES if f not in TEXT_FEATURES], by=["day"])
+    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def weekly_profile(daily: DataFrame) -> DataFrame:
+    """For each stored day, the profile of that day and the six before it, merged
+    from their summaries without reading their rows."""
+    days = F.broadcast(daily.select("day").distinct())
+    weeks = daily.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 6)))).join(days, "day", "left_semi")
+    found = describe(merge_summaries(weeks, by=["day"]), {"q05": 0.05, "q50": 0.5, "q95": 0.95})
+    return found.select("day", F.col("column").alias("feature"), "rows", "missing", "mean", "sd", "distinct_approx", "q05", "q50", "q95")
+
+
+def weekly_upload_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A rolling seven-day profile of every numeric feature of the uploads."""
+    path = f"{out_dir or workspace(spark, 'weekly_upload_profile')}/daily"
+    save_daily_summaries(table(spark, data_dir, "conn_uploads"), path)
+    return weekly_profile(spark.read.parquet(path))
+
+
 def inspect_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = PROJECT_TABLES) -> DataFrame:
     """Type, missing values, distinct values and commonest count of every
     column of the named tables."""

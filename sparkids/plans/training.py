@@ -3,17 +3,20 @@ weighted model averaging, for the linear model and the 41-64-32-5 network."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkids.constants import CATEGORIES, FEATURES, SITE_CLASSES
+from sparkids.constants import CATEGORIES, FEATURES, SITE_CLASSES, TEXT_FEATURES
 from sparkids.functions.columns import argmax
 from sparkids.operators import metrics
 from sparkids.operators.lookup import maybe_broadcast
 from sparkids.operators.network import collect_layers, layers_frame, with_logits, with_round_logits
 from sparkids.operators.splits import assign_batches, assign_shards, assign_sites
+from sparkids.operators.taxonomy import with_class_code
 from sparkids.operators.training import (
     average_models,
     init_layers,
@@ -22,14 +25,17 @@ from sparkids.operators.training import (
     train_sites,
     zero_layers,
 )
-from sparkids.plans.prepare import Prepared, prepared
+from sparkids.plans.prepare import Captures, Prepared, fit_preprocessing, prepared
 from sparkids.session import workspace
 from sparkids.sources.buckets import read_bucketed, save_bucketed
-from sparkids.sources.models import latest_complete, load_model, read_models, save_model
+from sparkids.sources.models import latest_complete, load_model, read_models, save_model, save_shapes
 from sparkids.sources.stores import save_confusion, save_history
 from sparkids.sources.tables import table
 from sparkids.sources.versioned import committed_versions
 
+# Hidden layers of the networks that compare_network_shapes trains.
+HIDDEN_LAYERS = {"linear": (), "64-32": (64, 32), "128-64-32": (128, 64, 32)}
+
 CLASSES = range(len(CATEGORIES))
 N_FEATURES = len(FEATURES)
 
@@ -128,6 +134,11 @@ def train_sharded_sites(spark: SparkSession, data_dir: str, seed: int = 0, out_d
     )
 
 
+def _loss_weights(prep: Prepared) -> DataFrame:
+    weights = metrics.class_weights(prep.train_examples().select("label"), "label", CLASSES)
+    return F.broadcast(weights.select(F.col("class_code").alias("label"), "weight").checkpoint(eager=True))
+
+
 def _evaluate(test: DataFrame, layers, weights: DataFrame):
     """Accuracy, class-weighted batch loss and confusion of one model; the
     holdout is scored once."""
@@ -154,6 +165,7 @@ def train_averaged_network(
     hidden: tuple[int, ...] = (64, 32),
     max_shard_rows: int = 250_000,
     prep: Prepared | None = None,
+    examples: str | None = None,
 ) -> DataFrame:
     """Train the network across three overlapping sites for ``rounds``
     averaging rounds, checkpointing and evaluating every round.
@@ -161,23 +173,21 @@ def train_averaged_network(
     Under ``out_dir``: models/ (one partition per round), history/ (accuracy
     per round as JSON), confusion/ (each site's matrix, JSON by site) and
     reports/ (one committed version per round). A rerun with the same
-    ``out_dir`` resumes after the last complete saved round.
+    ``out_dir`` resumes after the last complete saved round. ``examples`` is the
+    place of site examples that another run has stored already.
     """
     out_dir = out_dir or workspace(spark, "train_averaged_network")
     prep = prep or prepared(spark, data_dir)
     sizes = [N_FEATURES, *hidden, len(CATEGORIES)]
     shapes = tuple((o, i) for i, o in zip(sizes[:-1], sizes[1:]))
 
-    examples_path = f"{out_dir}/site_examples"
-    if not committed_versions(spark, f"{out_dir}/reports"):
-        store_site_examples(prep, examples_path, max_shard_rows, seed)
-    train = read_bucketed(spark, examples_path)
+    save_shapes(spark, f"{out_dir}/models", shapes)
+    if not examples and not committed_versions(spark, f"{out_dir}/reports"):
+        store_site_examples(prep, f"{out_dir}/site_examples", max_shard_rows, seed)
+    train = read_bucketed(spark, examples or f"{out_dir}/site_examples")
     site_rows = train.groupBy("site").agg(F.count(F.lit(1)).alias("train_rows")).collect()
     test = assign_batches(prep.test_examples(), "conn_id", 32).persist(StorageLevel.MEMORY_AND_DISK)
-    weights = metrics.class_weights(prep.train_examples().select("label"), "label", CLASSES).select(
-        F.col("class_code").alias("label"), "weight"
-    )
-    weights = F.broadcast(weights.checkpoint(eager=True))
+    weights = _loss_weights(prep)
 
     done = committed_versions(spark, f"{out_dir}/reports")
     if done:
@@ -251,3 +261,76 @@ def compare_site_models(
         .fillna(0, ["test_rows", "correct_rows"])
         .withColumn("recall", F.coalesce(F.try_divide("correct_rows", "test_rows"), F.lit(0.0)))
     )
+
+
+def compare_network_shapes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    hidden: Mapping[str, Sequence[int]] = HIDDEN_LAYERS,
+    rounds: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """Train networks that differ in their hidden layers alone, load each back from
+    its store and compare them on the holdout."""
+    out_dir = out_dir or workspace(spark, "compare_network_shapes")
+    prep = prepared(spark, data_dir)
+    store_site_examples(prep, f"{out_dir}/site_examples", seed=seed)
+    test = assign_batches(prep.test_examples(), "conn_id", 32).persist(StorageLevel.MEMORY_AND_DISK)
+    weights, found = _loss_weights(prep), []
+    for name, layers in hidden.items():
+        run = f"{out_dir}/{name}"
+        train_averaged_network(spark, data_dir, run, rounds, seed, tuple(layers), prep=prep, examples=f"{out_dir}/site_examples")
+        model = collect_layers(load_model(spark, f"{run}/models", rounds))[rounds]
+        rows, accuracy, loss, _ = _evaluate(test, model, weights)
+        found.append((name, sum(w.size + b.size for w, b in model), rows, accuracy, loss))
+    test.unpersist()
+    return spark.createDataFrame(found, "model string, parameters long, test_rows long, accuracy double, loss double")
+
+
+def labelled_uploads(uploads: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """(conn_id, f0..f40, label) of the uploaded records that can be trained on: all
+    features present and a label that the taxonomy knows exactly.
+
+    Each gets a key of its own below 0, since a record that was sent again may carry
+    another label and may have been captured for training too.
+    """
+    numeric = [c for c in FEATURES if c not in TEXT_FEATURES]
+    complete = uploads.dropna(subset=list(FEATURES)).where(~F.exists(F.array(*numeric), F.isnan))
+    known = complete.join(F.broadcast(taxonomy.select("label").distinct()), "label", "left_semi")
+    key = -F.shiftrightunsigned(F.xxhash64("conn_id", "upload_id", *FEATURES, "label"), 1) - 1
+    return known.select(key.alias("conn_id"), *FEATURES, "label")
+
+
+def retrain_with_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = 3, seed: int = 0) -> DataFrame:
+    """Recall of each class before and after adding the uploads that analysts have
+    labelled to the training capture.
+
+    Under ``out_dir``: capture/ (the extended capture), before/ and after/ (the
+    training runs). ``after`` also holds the new vocabulary and scaler, so that
+    uploaded files can be scored with it.
+    """
+    out_dir = out_dir or workspace(spark, "retrain_with_uploads")
+    before = prepared(spark, data_dir)
+    caps, columns = before.captures, ["conn_id", *FEATURES, "label"]
+    added = labelled_uploads(table(spark, data_dir, "conn_uploads"), caps.taxonomy)
+    extended = caps.train.select(*columns, F.lit(False).alias("added")).unionByName(added.withColumn("added", F.lit(True)))
+    extended.write.mode("overwrite").parquet(f"{out_dir}/capture")
+    extended = spark.read.parquet(f"{out_dir}/capture")
+    after = Prepared(Captures(extended.drop("added"), caps.test, caps.taxonomy), fit_preprocessing(extended, caps.test))
+    after.prep.vocab.write.mode("overwrite").parquet(f"{out_dir}/after/vocabulary")
+    after.prep.scaler.write.mode("overwrite").parquet(f"{out_dir}/after/scaler")
+
+    rows = with_class_code(extended, caps.taxonomy, "label", "class_code").groupBy("class_code").agg(
+        F.count_if(~F.col("added")).alias("capture_rows"), F.count_if("added").alias("added_rows")
+    )
+    out = spark.createDataFrame([(c,) for c in CLASSES], "class_code int").join(rows, "class_code", "left")
+    for name, prep in (("before", before), ("after", after)):
+        train_averaged_network(spark, data_dir, f"{out_dir}/{name}", rounds, seed, prep=prep)
+        model = collect_layers(load_model(spark, f"{out_dir}/{name}/models", rounds))[rounds]
+        scored = with_logits(prep.test_examples(), model).withColumn("predicted", argmax("logits"))
+        recall = metrics.recall_from_confusion(metrics.confusion_matrix(scored, "label", "predicted", CLASSES))
+        recall = recall.select(F.col("actual").alias("class_code"), "test_rows", F.col("accuracy").alias(f"recall_{name}"))
+        out = out.join(recall if name == "before" else recall.drop("test_rows"), "class_code")
+    out = out.fillna(0, ["capture_rows", "added_rows"])
+    return out.select("class_code", "capture_rows", "added_rows", "test_rows", "recall_before", "recall_after")

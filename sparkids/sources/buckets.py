@@ -23,7 +23,8 @@ def save_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int |
     dealt = df.repartition(buckets, *keys)
     dealt.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
     spark.sql(f"DROP TABLE {name}")  # the files stay
-    layout = spark.createDataFrame([(buckets, list(keys))], "buckets int, keys array<string>")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    layout = spark.createDataFrame([(buckets, list(keys), columns)], "buckets int, keys array<string>, columns string")
     layout.write.mode("overwrite").parquet(f"{path}.layout")
     return read_bucketed(spark, path)
 
@@ -31,11 +32,10 @@ def save_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int |
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`save_bucketed` stored at ``path``, also in a later session."""
     layout = spark.read.parquet(f"{path}.layout").first()
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
     keys = ", ".join(f"`{k}`" for k in layout["keys"])
     name = f"bucketed_{uuid.uuid4().hex}"
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
+        f"CREATE TABLE {name} ({layout['columns']}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) "
         f"INTO {layout['buckets']} BUCKETS LOCATION '{path}'"
     )
     stored = spark.table(name)

@@ -1,4 +1,5 @@
-"""Model checkpoint store: unit tables partitioned by round."""
+"""Model checkpoint store: unit tables partitioned by round, with the shape of the
+network beside them."""
 
 from __future__ import annotations
 
@@ -35,15 +36,34 @@ def save_model(model: DataFrame, path: str) -> None:
     )
 
 
+def save_shapes(spark: SparkSession, path: str, shapes: Sequence[tuple[int, int]]) -> None:
+    """Store the (outputs, inputs) of every layer for all models at ``path``."""
+    rows = [(layer, n_out, n_in) for layer, (n_out, n_in) in enumerate(shapes)]
+    frame = spark.createDataFrame(rows, "layer int, outputs int, inputs int").coalesce(1)
+    frame.write.mode("overwrite").parquet(f"{path}.shape")
+
+
+def load_shapes(spark: SparkSession, path: str) -> tuple[tuple[int, int], ...]:
+    """The stored shape, or that of the connection classifier if none is stored."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.shape")
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return NETWORK_SHAPES
+    rows = spark.read.parquet(f"{path}.shape").orderBy("layer").collect()
+    return tuple((r["outputs"], r["inputs"]) for r in rows)
+
+
 def read_models(spark: SparkSession, path: str) -> DataFrame:
     """Every stored round; an empty or missing store is an error."""
     return spark.read.schema(MODEL_SCHEMA).parquet(path)
 
 
 def load_model(spark: SparkSession, path: str, round: int | None = None) -> DataFrame:
-    """Rows of one complete round: ``round``, or the newest complete one."""
-    stored = read_models(spark, path)
-    return latest_complete(stored, round)
+    """Rows of one complete round: ``round``, or the newest complete one.
+
+    Complete means that the parameters fit the stored shape; there is an error if
+    no such round exists.
+    """
+    return latest_complete(read_models(spark, path), round, load_shapes(spark, path))
 
 
 def latest_complete(

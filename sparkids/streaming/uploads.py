@@ -1,8 +1,8 @@
 """Continuous scoring of connection uploads.
 
 Each micro-batch is scored and checked in ``foreachBatch``; its scored rows,
-per-upload health counts and per-window category counts are written to
-folders named by the batch id, with overwrite. A restarted query replays the
+per-upload health counts, the ids of rejected uploads and per-window category
+counts are written to folders named by the batch id, with overwrite. A restarted query replays the
 unfinished batch into the same folders, so nothing is lost or doubled. An
 upload is rejected as soon as any of its rows, in any batch, is bad, and the
 served results leave out every rejected upload.
@@ -52,6 +52,8 @@ def start_upload_scoring(
         scored = scored.select("upload_id", "conn_id", "captured_at", "received_at", "predicted_label").persist()
         part = f"batch={batch_id:012d}"
         health.write.mode("overwrite").parquet(f"{out_dir}/health/{part}")
+        found = batch.sparkSession.read.parquet(f"{out_dir}/health/{part}").where("bad_rows > 0")
+        found.select("upload_id").write.mode("overwrite").parquet(f"{out_dir}/rejected/{part}")
         scored.select("upload_id", "conn_id", "received_at", "predicted_label").write.mode("overwrite").parquet(
             f"{out_dir}/rows/{part}"
         )

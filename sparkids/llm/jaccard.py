@@ -33,7 +33,7 @@ from sparkids.llm.components import connected_components
 from sparkids.llm.rows import stored
 from sparkids.llm.words import slices, split_words, window_hashes
 
-GRAMS_AT_ONCE = 1_000_000
+GRAMS_AT_ONCE = 100_000
 _SLICE_BYTES = 8 << 20
 
 

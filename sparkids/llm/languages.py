@@ -26,14 +26,12 @@ from pyspark.sql import types as T
 from sparkids.llm.rows import REST, Shared, rest_of, stored, unpack
 from sparkids.llm.words import slices
 
-LONGEST_PIECE = 6
-# Longer runs of letters count as several words.
-LONGEST_WORD = 32
 ROUNDS = 2
 NO_LANGUAGE = "und"
 
-_WORDS = regex.compile(rf"\p{{L}}{{1,{LONGEST_WORD}}}")
-_GROUP = 20_000
+# A letter with all letters and marks (such as vowel signs) that follow it.
+_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+_LETTERS_AT_ONCE = 160_000
 _KNOWN_WORDS = 400_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SMOOTHING = 0.1
@@ -42,60 +40,72 @@ _SMOOTHING = 0.1
 @dataclass
 class LanguageModel:
     """``hashes`` of the pieces in order, and a row of probabilities for each
-    piece with a column per language; the last row is for unknown letters."""
+    piece with a column per language; the last row is for unknown letters.
+    ``longest`` is the number of letters in the longest piece."""
 
     languages: list[str]
     hashes: np.ndarray
     chance: np.ndarray
+    longest: int
 
 
-def letter_pieces(tokens: dict[bytes, int]) -> np.ndarray:
-    """Sorted hashes of the short letter sequences in a byte-level vocabulary."""
+def letter_pieces(tokens: dict[bytes, int]) -> tuple[np.ndarray, int]:
+    """Sorted hashes of all letter sequences in a byte-level vocabulary, and the
+    length of the longest."""
     texts = {t.decode("utf-8", "replace").strip().lower() for t in tokens}
-    pieces = [t for t in texts if 0 < len(t) <= LONGEST_PIECE and regex.fullmatch(r"\p{L}+", t)]
+    pieces = [t for t in texts if regex.fullmatch(r"[\p{L}\p{M}]+", t)]
     out = np.zeros(len(pieces), np.uint64)
-    for length, letters, index in _by_length(pieces):
+    for letters, index in _by_length(pieces):
         h = np.zeros(len(index), np.uint64)
-        for i in range(length):
-            h = (h + letters[:, i]) * _BASE
+        for column in letters.T:
+            h = (h + column) * _BASE
         out[index] = h
-    return np.unique(out)
+    return np.unique(out), max(map(len, pieces), default=1)
 
 
-def _by_length(words: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of equal length as rows of letters, with their indexes."""
-    lengths = np.array([len(w) for w in words])
+    lengths = np.array([len(w) for w in words], np.int64)
     order = np.argsort(lengths, kind="stable")
     for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-        for at in range(0, len(same), _GROUP):
-            index = same[at : at + _GROUP]
-            if len(index):
-                letters = np.frombuffer("".join(words[i] for i in index).encode("utf-32-le", "surrogatepass"), np.uint32)
-                yield int(lengths[index[0]]), letters.reshape(len(index), -1).astype(np.uint64), index
-
-
-def _cuts(letters: np.ndarray, hashes: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-    """For every start and end, each word's piece number there; -1 is no piece."""
-    out = {}
-    for start in range(letters.shape[1]):
-        h = np.zeros(len(letters), np.uint64)
-        for end in range(start + 1, min(start + LONGEST_PIECE, letters.shape[1]) + 1):
-            h = (h + letters[:, end - 1]) * _BASE
-            at = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
-            known = hashes[at] == h
-            if end == start + 1:
-                out[start, end] = np.where(known, at, len(hashes))
-            elif known.any():
-                out[start, end] = np.where(known, at, -1)
-    return out
+        size = max(1, _LETTERS_AT_ONCE // int(lengths[same[0]])) if len(same) else 1
+        for at in range(0, len(same), size):
+            index = same[at : at + size]
+            letters = np.frombuffer("".join(words[i] for i in index).encode("utf-32-le", "surrogatepass"), np.uint32)
+            yield letters.reshape(len(index), -1).astype(np.uint64), index
+
 
+def _forward(letters: np.ndarray, model: LanguageModel, chance, columns: int, trace: list | None = None) -> np.ndarray:
+    """The logarithm of each word's probability, summed over all segmentations.
 
-def _forward(length: int, cuts: dict, chance) -> list[np.ndarray]:
-    """Summed probability of all segmentations of each word's first letters."""
-    alpha: list = [1.0] + [0.0] * length
-    for (start, end), piece in sorted(cuts.items()):
-        alpha[end] = alpha[end] + alpha[start] * chance(piece)
-    return alpha
+    ``chance(piece, words)`` gives the pieces' probabilities in ``columns``. The
+    recursion goes from letter to letter and keeps the sums for the beginnings of a
+    word relative to the latest one, so words of any length fit. ``trace`` receives,
+    for each end, every piece that ends there with its share of the sum.
+    """
+    count, length = letters.shape
+    width = min(model.longest, length)
+    hashes, past = np.zeros((width + 1, count), np.uint64), np.zeros((width + 1, count, columns))
+    past[0], total = 1.0, np.zeros((count, columns))
+    for end in range(length):
+        sizes = min(width, end + 1)
+        hashes[1 : sizes + 1] = (hashes[:sizes] + letters[:, end]) * _BASE
+        at = np.minimum(np.searchsorted(model.hashes, hashes[1 : sizes + 1]), len(model.hashes) - 1)
+        known = model.hashes[at] == hashes[1 : sizes + 1]
+        at[0], known[0] = np.where(known[0], at[0], len(model.hashes)), True
+        step, parts = np.zeros((count, columns)), []
+        for size in range(sizes):
+            words = np.flatnonzero(known[size])
+            if len(words):
+                piece = at[size, words]
+                share = past[size, words] * chance(piece, words)
+                step[words] += share
+                parts.append((size + 1, words, piece, share))
+        if trace is not None:
+            trace.append([(size, words, piece, share / step[words]) for size, words, piece, share in parts])
+        total += np.log(step)
+        past[1 : sizes + 1] = past[:sizes] / step
+    return total
 
 
 def _count_words(docs: DataFrame, text: str, language: str) -> DataFrame:
@@ -119,16 +129,16 @@ def fit_languages(docs: DataFrame, tokens: dict[bytes, int], text: str = "text",
     """Learn from all rows that have a text and a language."""
     words = stored(_count_words(docs, text, language), "languages")
     names = sorted(r[0] for r in words.select("language").distinct().collect())
-    hashes = letter_pieces(tokens)
+    hashes, longest = letter_pieces(tokens)
     chance = np.full((len(hashes) + 1, len(names)), 1.0 / (len(hashes) + 1))
     for _ in range(ROUNDS if names else 0):
-        model = Shared(docs.sparkSession, LanguageModel(names, hashes, chance))
+        model = Shared(docs.sparkSession, LanguageModel(names, hashes, chance, longest))
         counts = np.full(chance.shape, _SMOOTHING)
         expected = words.mapInArrow(_expect(model), "language int, piece int, n double").groupBy("language", "piece").agg(F.sum("n").alias("n"))
         found = expected.toArrow()
         counts[found["piece"].to_numpy(), found["language"].to_numpy()] += found["n"].to_numpy()
         chance = counts / counts.sum(axis=0)
-    return LanguageModel(names, hashes, chance)
+    return LanguageModel(names, hashes, chance, longest)
 
 
 def _expect(shared):
@@ -139,16 +149,16 @@ def _expect(shared):
         for batch in batches:
             words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
             language = np.array([number[x] for x in batch.column("language").to_pylist()], np.int64)
-            for length, letters, index in _by_length(words):
-                own, cuts = language[index], _cuts(letters, model.hashes)
-                chance = lambda piece, own=own: np.where(piece < 0, 0.0, model.chance[piece, own])
-                alpha = _forward(length, cuts, chance)
-                beta: list = [0.0] * length + [n[index] / alpha[length]]
-                for (start, end), piece in sorted(cuts.items(), reverse=True):
-                    through = chance(piece) * beta[end]
-                    beta[start] = beta[start] + through
-                    some = piece >= 0
-                    np.add.at(counts, (piece[some], own[some]), (alpha[start] * through)[some])
+            for letters, index in _by_length(words):
+                own, trace = language[index], []
+                _forward(letters, model, lambda piece, some, own=own: model.chance[piece, own[some]][:, None], 1, trace)
+                ends = np.zeros((letters.shape[1] + 1, len(index)))  # how often a piece ends there
+                ends[-1] = n[index]
+                for end in range(letters.shape[1], 0, -1):
+                    for size, some, piece, share in trace.pop():
+                        expected = ends[end, some] * share[:, 0]
+                        ends[end - size, some] += expected
+                        np.add.at(counts, (piece, own[some]), expected)
         piece, language = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array(language.astype(np.int32)), pa.array(piece.astype(np.int32)), pa.array(counts[piece, language])], ["language", "piece", "n"]
@@ -197,7 +207,6 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 def _log_chances(words: list[str], model: LanguageModel) -> np.ndarray:
     out = np.zeros((len(words), len(model.languages)))
-    for length, letters, index in _by_length(words):
-        chance = lambda piece: np.where(piece[:, None] < 0, 0.0, model.chance[piece])
-        out[index] = np.log(_forward(length, _cuts(letters, model.hashes), chance)[length])
+    for letters, index in _by_length(words):
+        out[index] = _forward(letters, model, lambda piece, _: model.chance[piece], len(model.languages))
     return out

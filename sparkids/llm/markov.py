@@ -26,13 +26,16 @@ from pyspark.sql import types as T
 from sparkids.llm.rows import Shared, stored
 from sparkids.llm.words import mix, slices, split_words
 from sparkids.session import shuffle_partitions, workspace
+from sparkids.sources.buckets import save_bucketed
 
 STATES = 8
 ROUNDS = 10
 COMMON_WORDS = 500_000
 UNSEEN = 0.1
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 STRETCH = 1 << 18
+# Steps after which the recursions are scaled; single precision allows for more.
+_SCALED = 4
 
 _END = np.uint64(0x5BF03635D1B2C8A7)
 _MESSAGE = "bucket int, block long, words binary, sums binary"
@@ -140,9 +143,9 @@ def _side_by_side(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     order = np.argsort(-sizes, kind="stable")
     rank = np.empty(len(sizes), np.int64)
     rank[order] = np.arange(len(sizes))
-    step = np.arange(first[-1]) - np.repeat(first[:-1], sizes)
+    step = np.arange(first[-1], dtype=np.int32) - np.repeat(first[:-1].astype(np.int32), sizes)
     begin = np.r_[0, np.cumsum(np.bincount(step))]
-    return order, begin[step] + np.repeat(rank, sizes), begin
+    return order, begin.astype(np.int32)[step] + np.repeat(rank.astype(np.int32), sizes), begin
 
 
 def _expect(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -151,53 +154,69 @@ def _expect(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.
     The forward recursion first runs to the end and keeps only what enters each
     stretch of ``STRETCH`` tokens. Stretches are then finished from the last to the
     first, so memory grows neither with the block nor with a text.
+
+    Only proportions matter here: a word's chances are scaled to add up to 1, and
+    the recursions are scaled once in every few steps. Each token's states are
+    brought to a sum of 1 at the end.
     """
     states = len(start)
     _, at, begin = _side_by_side(first)
-    seen = np.empty(len(places), np.int64)
+    seen = np.empty(len(places), np.int32)
     seen[at] = places
-    emits32, start32, moves32, back32 = (np.ascontiguousarray(x, np.float32) for x in (emits, start, moves, moves.T))
-    ones, edges = np.ones(states, np.float32), begin.tolist()
-
-    def forward(a: int, b: int, now: np.ndarray | None, ahead: np.ndarray, alpha: np.ndarray | None) -> np.ndarray:
-        """Run over steps a to b; the chances ``ahead`` are scaled on the way."""
-        for low, high in zip(edges[a:b], edges[a + 1 : b + 1], strict=True):
-            part = ahead[low - edges[a] : high - edges[a]]
-            now = (start32 if now is None else now[: high - low] @ moves32) * part
-            scale = (now @ ones)[:, None]
-            now /= scale
-            if alpha is not None:
-                part /= scale
-                alpha[low - edges[a] : high - edges[a]] = now
-        return now
-
-    cuts = [*np.unique(np.searchsorted(begin, np.arange(0, begin[-1], STRETCH))).tolist(), len(edges) - 1]
-    stretches, enter = list(zip(cuts[:-1], cuts[1:], strict=True)), [None]
+    del at
+    start32, moves32, back32 = (np.ascontiguousarray(x, np.float32) for x in (start, moves, moves.T))
+    ones = np.ones((states, 1), np.float32)
+    shares = (emits / emits.sum(axis=1, keepdims=True)).astype(np.float32)
+    edges = begin.tolist()
+
+    def forward(a: int, b: int, now: np.ndarray | None, ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """States after each token of steps a to b, in proportion, and by what they were divided."""
+        alpha, scale = np.empty_like(ahead), np.ones((len(ahead), 1), np.float32)
+        steps = [x - edges[a] for x in edges[a : b + 1]]
+        for k, (low, high) in enumerate(zip(steps[:-1], steps[1:], strict=True)):
+            row = alpha[low:high]
+            if now is None:
+                row[:] = start32
+            else:
+                np.matmul(now[: high - low], moves32, out=row)
+            np.multiply(row, ahead[low:high], out=row)
+            if not k % _SCALED:
+                np.matmul(row, ones, out=scale[low:high])
+                np.divide(row, scale[low:high], out=row)
+            now = row
+        return alpha, scale
+
+    cuts = [0, *np.unique(np.searchsorted(begin, np.arange(STRETCH, begin[-1], STRETCH))).tolist(), len(edges) - 1]
+    stretches, enter = [(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a], [None]
     for a, b in stretches[:-1]:
-        enter.append(forward(a, b, enter[-1], emits32[seen[edges[a] : edges[b]]], None))
+        enter.append(forward(a, b, enter[-1], shares[seen[edges[a] : edges[b]]])[0][edges[b - 1] - edges[a] :].copy())
     moved, emitted, beyond = np.zeros((states, states)), np.zeros((len(emits), states)), np.zeros((0, states), np.float32)
     for (a, b), before in zip(stretches[::-1], enter[::-1], strict=True):
-        words = seen[edges[a] : edges[b]]
-        ahead = emits32[words]
-        alpha, beta = np.empty_like(ahead), np.ones_like(ahead)
-        forward(a, b, before, ahead, alpha)
-        beta[edges[b - 1] - edges[a] :][: len(beyond)] = beyond
-        steps = [x - edges[a] for x in edges[a : b + 1]]
+        words, steps = seen[edges[a] : edges[b]], [x - edges[a] for x in edges[a : b + 1]]
+        ahead = shares[words]
+        (alpha, scale), beta = forward(a, b, before, ahead), np.ones_like(ahead)
+        beta[steps[-2] :][: len(beyond)] = beyond
         for k in range(len(steps) - 2, 0, -1):
-            low, high = steps[k], steps[k + 1]
-            ahead[low:high] *= beta[low:high]
-            np.matmul(ahead[low:high], back32, out=beta[steps[k - 1] : steps[k - 1] + high - low])
+            part, row = ahead[steps[k] : steps[k + 1]], beta[steps[k - 1] :][: steps[k + 1] - steps[k]]
+            np.multiply(part, beta[steps[k] : steps[k + 1]], out=part)
+            np.matmul(part, back32, out=row)
+            if not k % _SCALED:
+                np.divide(row, row @ ones, out=row)
         ahead[: steps[1]] *= beta[: steps[1]]
         beyond = ahead[: steps[1]] @ back32
-        live = np.diff(steps)
-        previous = np.arange(live[0], len(words)) - np.repeat(live[:-1], live[1:])
-        moved += alpha[previous].T @ ahead[live[0] :]
-        if before is not None:
-            moved += before[: live[0]].T @ ahead[: live[0]]
-        alpha *= beta
+        beyond /= beyond @ ones
+        beta *= alpha
+        whole = beta @ ones
+        beta /= whole
+        whole *= scale
+        ahead /= whole
+        if a:
+            moved += before[: steps[1]].T @ ahead[: steps[1]]
+        for low, mid, high in zip(steps[:-2], steps[1:-1], steps[2:], strict=True):
+            moved += alpha[low : low + high - mid].T @ ahead[mid:high]
         for k in range(states):
-            emitted[:, k] += np.bincount(words, alpha[:, k], len(emits))
-    return alpha[: live[0]].sum(axis=0, dtype=float), moves * moved, emitted
+            emitted[:, k] += np.bincount(words, beta[:, k], len(emits))
+    return beta[: edges[1]].sum(axis=0, dtype=float), moves * moved, emitted
 
 
 def _likelihood(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> np.ndarray:
@@ -221,7 +240,7 @@ def _messages(block: int, words: np.ndarray, sums: np.ndarray, buckets: int) ->
     """Words in order and their sums, cut by bucket; buckets are ranges of hashes."""
     home = ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     edges = np.searchsorted(home, np.arange(buckets + 1))
-    sums = sums.astype(np.float32)
+    sums = sums.astype(np.float32, copy=False)
     return _rows([(k, block, words[a:b], sums[a:b]) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a])
 
 
@@ -285,7 +304,7 @@ def _round(blocks: DataFrame, lexicon, shared, states: int, last: bool) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lexicon.value
-        sums, totals = np.zeros((len(known.hashes), states + 1)), np.zeros((states + 2, states + 1))
+        sums, totals = np.zeros((len(known.hashes), states + 1), np.float32), np.zeros((states + 2, states + 1))
         for batch in batches:
             for row in range(len(batch)):
                 words, places, first = _read(batch, row)
@@ -318,8 +337,8 @@ def fit_markov(docs: DataFrame, text: str = "text", states: int = STATES) -> Mar
     """Train on all texts; null counts as empty, which is one end token."""
     spark = docs.sparkSession
     packed = workspace(spark, "markov")
-    _blocks(docs, F.lit(0), text).drop("ids").write.parquet(packed)
-    blocks = spark.read.schema("words binary, places binary, first binary, block long").parquet(packed)
+    # In buckets by block, so that no round shuffles the blocks to their answers.
+    blocks = save_bucketed(_blocks(docs, F.lit(0), text).drop("ids"), packed, ["block"])
     lexicon = _lexicon(blocks)
     start, moves = np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     smooth = UNSEEN / states * (lexicon.distinct + 1)
@@ -354,6 +373,7 @@ def fit_markov(docs: DataFrame, text: str = "text", states: int = STATES) -> Mar
         spark.conf.set(_CLEAN_UP, clean_up)
     known.destroy()
     _remove(spark, packed)
+    _remove(spark, f"{packed}.layout")
     return MarkovModel(lexicon, *model, answers.where(F.col("block") == _TABLE))
 
 

@@ -32,8 +32,9 @@ from pyspark.sql import types as T
 from sparkids.llm.components import connected_components
 from sparkids.llm.rows import stored
 from sparkids.llm.words import slices, split_words, window_hashes
+from sparkids.session import shuffle_partitions
 
-GRAMS_AT_ONCE = 100_000
+GRAMS_AT_ONCE = 1_000_000
 _SLICE_BYTES = 8 << 20
 
 
@@ -214,6 +215,7 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     leads = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     dealt = sets.withColumn("part", F.explode(F.coalesce(leads, F.array(part)))).withColumn("asks", F.lit(True))
+    dealt = dealt.repartition(shuffle_partitions(spark), "hood", "part")  # not by hood alone
     links = stored(dealt.groupBy("hood", "part").applyInArrow(_walk(percent), "a long, b long"), "jaccard")
     large = sets.where("parts > 1")
     if not large.isEmpty():
@@ -229,6 +231,7 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
         asked = large.withColumn("part", part).join(weight, "hood").withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
         columns = ["hood", "part", "turn", "node", "size", "grams", "asks", F.lit(None).cast("long").alias("leader")]
         both = asking.select(*columns).union(asked.withColumn("asks", F.lit(False)).select(*columns))
+        both = both.repartition(shuffle_partitions(spark), "hood", "part", "turn")
         links = links.union(both.groupBy("hood", "part", "turn").applyInArrow(_walk(percent), "a long, b long"))
     return connected_components(links)
 

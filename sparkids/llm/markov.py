@@ -30,7 +30,7 @@ from sparkids.sources.buckets import save_bucketed
 
 STATES = 8
 ROUNDS = 10
-COMMON_WORDS = 500_000
+COMMON_WORDS = 200_000
 UNSEEN = 0.1
 BLOCK_BYTES = 4 << 20
 STRETCH = 1 << 18

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkids.llm.components import connected_components
-from sparkids.llm.rows import stored
+from sparkids.llm.rows import Scratch, stored
 from sparkids.llm.words import slices, split_words, window_hashes
 from sparkids.session import shuffle_partitions
 
@@ -200,7 +200,7 @@ def _walk(percent: int):
     return run
 
 
-def _groups(sets: DataFrame, percent: int) -> DataFrame:
+def _groups(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``node`` and ``root`` of all sets that are linked with another one."""
     spark = sets.sparkSession
     first = F.slice("grams", F.lit(1), (F.size("grams") - _overlap(F.col("size"), percent) + 1).cast("int"))
@@ -208,7 +208,7 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     hoods = connected_components(near.join(near.groupBy("gram").agg(F.min("node").alias("least")), "gram").select("node", "least"), "node", "least")
     hoods = hoods.union(hoods.select("root", "root").distinct()).toDF("node", "hood")
     typical = F.aggregate("grams", F.lit(0).cast("long"), lambda total, x: total + x["sets"]) / F.col("size")
-    sets = stored(sets.join(hoods, "node").withColumn("typical", typical), "jaccard")
+    sets = scratch.store(sets.join(hoods, "node").withColumn("typical", typical), "jaccard")
     whole = sets.groupBy("hood").agg(F.max_by("node", F.struct("typical", "node")).alias("leader"), F.sum(F.size("grams")).alias("total"))
     parts = F.ceil(F.col("total") / GRAMS_AT_ONCE).alias("parts")
     sets = sets.drop("typical").join(whole.select("hood", "leader", parts), "hood")
@@ -216,14 +216,14 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     leads = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     dealt = sets.withColumn("part", F.explode(F.coalesce(leads, F.array(part)))).withColumn("asks", F.lit(True))
     dealt = dealt.repartition(shuffle_partitions(spark), "hood", "part")  # not by hood alone
-    links = stored(dealt.groupBy("hood", "part").applyInArrow(_walk(percent), "a long, b long"), "jaccard")
+    links = scratch.store(dealt.groupBy("hood", "part").applyInArrow(_walk(percent), "a long, b long"), "jaccard")
     large = sets.where("parts > 1")
     if not large.isEmpty():
         roots = connected_components(links)
         named = large.select("hood", "parts", "leader", "node", "size", "grams").join(roots.toDF("node", "root"), "node", "left")
         leaders = roots.toDF("leader", "leader_root")
         apart = F.coalesce("root", "node") != F.coalesce("leader_root", "leader")
-        left = stored(named.join(leaders, "leader", "left").where(apart).drop("root", "leader_root"), "jaccard")
+        left = scratch.store(named.join(leaders, "leader", "left").where(apart).drop("root", "leader_root"), "jaccard")
         weight = left.groupBy("hood").agg(F.ceil(F.sum(F.size("grams")) / GRAMS_AT_ONCE).alias("turns"))
         turn = F.pmod(F.xxhash64("node", F.lit(1)), F.col("turns"))
         asking = left.join(weight, "hood").withColumn("turn", turn).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
@@ -247,11 +247,15 @@ def similar_texts(docs: DataFrame, length: int = 4, percent: int = 85, id: str =
     no other.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    sets = stored(_sets(docs, length, percent, whole=False), "jaccard")
-    chosen = _candidates(sets, percent).select(F.col("id").alias("chosen"))
+    scratch = Scratch(docs.sparkSession)
+    firsts = scratch.store(_sets(docs, length, percent, whole=False), "jaccard")
+    sets = stored(firsts.drop("grams"), "jaccard")
+    chosen = stored(_candidates(firsts, percent).select(F.col("id").alias("chosen")), "jaccard")
+    scratch.remove()
     texts = docs.join(chosen, docs["id"].eqNullSafe(chosen["chosen"]), "left_semi")
     full = _sets(texts, length, percent, whole=True).where(F.size("grams") > 0).dropDuplicates(["key"]).select(F.col("key").alias("node"), "size", "grams")
-    roots = _groups(stored(_ordered(stored(full, "jaccard"), percent), "jaccard"), percent)
+    roots = _groups(scratch.store(_ordered(scratch.store(full, "jaccard"), percent), "jaccard"), percent, scratch)
+    scratch.remove()
     nodes = sets.where("size > 0").groupBy("key", "check").agg(F.min("id").alias("first"))
     member = nodes.join(roots, nodes["key"] == roots["node"], "left").select("key", "check", "first", F.coalesce("root", "key").alias("root"))
     smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))

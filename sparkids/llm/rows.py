@@ -61,3 +61,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = workspace(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Tables that an operator stores for its own later steps, and removes together
+    once their results are stored in turn."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._paths = spark, []
+
+    def store(self, df: DataFrame, job: str) -> DataFrame:
+        path = workspace(self._spark, job)
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        while self._paths:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop())
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,6 +1,7 @@
 import subprocess
 import sys
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
@@ -20,5 +21,9 @@ def test_models_can_be_read_where_the_package_is_missing(kind, tmp_path):
 
 def test_tasks_read_a_shared_model(spark):
     shared = Shared(spark, Vocabulary({b"a": 7}, None))
-    got = spark.range(3).mapInArrow(lambda batches: (b.set_column(0, "id", [[shared.value.tokens[b"a"]] * len(b)]) for b in batches if len(b)), "id long")
-    assert {r.id for r in got.collect()} == {7}
+
+    def read(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([shared.value.tokens[b"a"]] * len(batch), pa.int64())], ["id"])
+
+    assert [r.id for r in spark.range(3).mapInArrow(read, "id long").collect()] == [7] * 3

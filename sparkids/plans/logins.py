@@ -217,7 +217,7 @@ def export_login_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     logs = auth_log(spark, data_dir)
     path = f"{out_dir or workspace(spark, 'export_login_csv')}/auth_log_csv"
     write_table(logs, path)
-    return read_table(spark, path, logs.schema)
+    return read_table(spark, path, logs.schema, line_breaks=True)
 
 
 # DuckDB SQL over the same tables (as views) stating the same results. The

@@ -44,6 +44,15 @@ def test_vocabulary_is_code_point_ordered_over_both_frames(spark):
     assert sorted((r["p"], r["p_code"]) for r in coded.collect()) == [("tcp", 1), ("tcp", 1), ("udp", 2)]
 
 
+def test_values_outside_the_vocabulary_are_null_or_an_error(spark):
+    vocab = fit_vocabulary([spark.createDataFrame([("tcp",), ("udp",)], "p string")], ["p"])
+    df = spark.createDataFrame([("udp",), ("icmp",), (None,)], "p string")
+    assert [r["p"] for r in encode(df, vocab, ["p"]).collect()] == [1, None, None]
+    with pytest.raises(Exception, match="unseen value in p: icmp"):
+        encode(df, vocab, ["p"], on_unseen="error").collect()
+    assert encode(df.where("p <> 'icmp' OR p IS NULL"), vocab, ["p"], on_unseen="error").count() == 2
+
+
 def test_vocabulary_codes_are_dense_across_partitions(spark):
     values = spark.range(0, 5000).select(F.format_string("v%05d", (F.col("id") * 7919) % 5000).alias("v"))
     vocab = fit_vocabulary([values.repartition(13)], ["v"]).orderBy("code").collect()

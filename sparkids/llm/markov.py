@@ -33,9 +33,13 @@ ROUNDS = 10
 COMMON_WORDS = 200_000
 UNSEEN = 0.1
 BLOCK_BYTES = 4 << 20
-STRETCH = 1 << 18
+# Tokens in a piece of a text, and pieces that are worked on side by side.
+PIECE = 256
+TOGETHER = 512
 # Steps after which the recursions are scaled; single precision allows for more.
 _SCALED = 4
+# Steps after which the ways from different first states are compared.
+_COMPARED = 16
 
 _END = np.uint64(0x5BF03635D1B2C8A7)
 _MESSAGE = "bucket int, block long, words binary, sums binary"
@@ -148,75 +152,116 @@ def _side_by_side(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return order, begin.astype(np.int32)[step] + np.repeat(rank.astype(np.int32), sizes), begin
 
 
+def _together(places: np.ndarray, shares: np.ndarray, low: np.ndarray, size: np.ndarray, pieces: np.ndarray) -> Iterator[tuple]:
+    """Groups of pieces, the longest first, their tokens' words and the states'
+    shares in these, first tokens of all pieces before second ones, and where each
+    of these steps begins."""
+    for i in range(0, len(pieces), TOGETHER):
+        group = pieces[i : i + TOGETHER]
+        group = group[np.argsort(-size[group], kind="stable")]
+        width = np.searchsorted(-size[group], -np.arange(size[group[0]]), "left")
+        steps = np.r_[0, np.cumsum(width)]
+        rank = np.arange(steps[-1]) - np.repeat(steps[:-1], width)
+        words = places[low[group][rank] + np.repeat(np.arange(len(width)), width)].astype(np.int64)
+        yield group, words, shares.take(words, axis=0), steps.tolist()
+
+
+def _through(groups: Iterator[tuple], pieces: int, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece and state at its first token, the states after its last one in
+    proportion, and the logarithm of their weight.
+
+    Where a text stands soon no longer depends on where it began. Once that holds for
+    all pieces of a group, one row goes on for all first states.
+    """
+    states = len(moves)
+    ones = np.ones((states, 1), np.float32)
+    ends, weight = np.empty((states, pieces, states), np.float32), np.empty((states, pieces))
+    for group, _, ahead, steps in groups:
+        now = np.eye(states, dtype=np.float32)[:, None] * ahead[: steps[1]]
+        moved, logs, going = np.empty_like(now), np.zeros(now.shape[:2]), len(group)
+        for k, (low, high) in enumerate(zip(steps[1:-1], steps[2:], strict=True), 1):
+            row, n = now[:, : high - low], high - low
+            np.matmul(row, moves, out=moved[:, :n])
+            np.multiply(moved[:, :n], ahead[low:high], out=row)
+            if not k % _SCALED:
+                scale = row @ ones
+                row /= scale
+                logs[:, :n] += np.log(scale[..., 0])
+                if not k % _COMPARED and len(now) > 1 and np.ptp(row, axis=0).max() < 1e-6:
+                    ends[:, group[n:]] = now[:, n:]
+                    now, moved, going = row[:1].copy(), moved[:1].copy(), n
+        ends[:, group[:going]], weight[:, group] = now, logs
+    return ends, weight
+
+
+def _chances(x: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        logs = np.log(x) + logs
+    return np.exp(logs - logs.max(axis=1, keepdims=True))
+
+
 def _expect(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Expected starts, transitions and emissions of whole texts, side by side.
+    """Expected starts, transitions and emissions of whole texts.
 
-    The forward recursion first runs to the end and keeps only what enters each
-    stretch of ``STRETCH`` tokens. Stretches are then finished from the last to the
-    first, so memory grows neither with the block nor with a text.
+    Texts are cut into pieces of ``PIECE`` tokens. What enters a piece from both sides
+    is worked out first, from what each piece makes of any state. Then all pieces can
+    be finished side by side, ``TOGETHER`` at a time, with the same result as whole
+    texts. So memory for states grows neither with the block nor with a text.
 
     Only proportions matter here: a word's chances are scaled to add up to 1, and
-    the recursions are scaled once in every few steps. Each token's states are
-    brought to a sum of 1 at the end.
+    both recursions are scaled alike once in every few steps.
     """
     states = len(start)
-    _, at, begin = _side_by_side(first)
-    seen = np.empty(len(places), np.int32)
-    seen[at] = places
-    del at
-    start32, moves32, back32 = (np.ascontiguousarray(x, np.float32) for x in (start, moves, moves.T))
-    ones = np.ones((states, 1), np.float32)
-    shares = (emits / emits.sum(axis=1, keepdims=True)).astype(np.float32)
-    edges = begin.tolist()
-
-    def forward(a: int, b: int, now: np.ndarray | None, ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """States after each token of steps a to b, in proportion, and by what they were divided."""
-        alpha, scale = np.empty_like(ahead), np.ones((len(ahead), 1), np.float32)
-        steps = [x - edges[a] for x in edges[a : b + 1]]
-        for k, (low, high) in enumerate(zip(steps[:-1], steps[1:], strict=True)):
-            row = alpha[low:high]
-            if now is None:
-                row[:] = start32
-            else:
-                np.matmul(now[: high - low], moves32, out=row)
-            np.multiply(row, ahead[low:high], out=row)
+    moves32, back32, ones = (np.ascontiguousarray(x, np.float32) for x in (moves, moves.T, np.ones((states, 1))))
+    shares = emits.astype(np.float32)
+    shares /= shares @ ones
+    counts = -(-np.diff(first) // PIECE)
+    head, text = np.r_[0, np.cumsum(counts)], np.repeat(np.arange(len(counts)), counts)
+    low = first[text] + (np.arange(head[-1]) - head[text]) * PIECE
+    size = np.minimum(PIECE, first[text + 1] - low)
+    # States at a piece's first token before its word is seen, at the token before, and chances of all that follows.
+    enter, before, beyond = np.repeat(start[None], len(low), 0), np.zeros((len(low), states)), np.ones((len(low), states))
+    if len(low) > len(counts):
+        ends, weight = _through(_together(places, shares, low, size, np.flatnonzero(counts[text] > 1)), len(low), moves32)
+        order = np.argsort(-counts, kind="stable")
+        later = [head[order[: np.searchsorted(-counts[order], -k, "left")]] + k for k in range(1, counts.max())]
+        for at in later:
+            left = np.einsum("ni,inj->nj", _chances(enter[at - 1], weight[:, at - 1].T), ends[:, at - 1])
+            before[at] = left / left.sum(axis=1, keepdims=True)
+            enter[at] = before[at] @ moves
+        for at in later[::-1]:
+            right = _chances(np.einsum("inj,nj->ni", ends[:, at], beyond[at]), weight[:, at].T) @ moves.T
+            beyond[at - 1] = right / right.sum(axis=1, keepdims=True)
+    begun, moved, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((states, len(emits)))
+    for group, words, ahead, steps in _together(places, shares, low, size, np.arange(len(low))):
+        alpha, beta, scales = np.empty_like(ahead), np.empty_like(ahead), {}
+        row = alpha[: steps[1]]
+        row[:] = enter[group] * ahead[: steps[1]]
+        for k, (a, b) in enumerate(zip(steps[1:-1], steps[2:], strict=True), 1):
+            now = alpha[a:b]
+            np.matmul(row[: b - a], moves32, out=now)
+            now *= ahead[a:b]
             if not k % _SCALED:
-                np.matmul(row, ones, out=scale[low:high])
-                np.divide(row, scale[low:high], out=row)
-            now = row
-        return alpha, scale
-
-    cuts = [0, *np.unique(np.searchsorted(begin, np.arange(STRETCH, begin[-1], STRETCH))).tolist(), len(edges) - 1]
-    stretches, enter = [(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a], [None]
-    for a, b in stretches[:-1]:
-        enter.append(forward(a, b, enter[-1], shares[seen[edges[a] : edges[b]]])[0][edges[b - 1] - edges[a] :].copy())
-    moved, emitted, beyond = np.zeros((states, states)), np.zeros((len(emits), states)), np.zeros((0, states), np.float32)
-    for (a, b), before in zip(stretches[::-1], enter[::-1], strict=True):
-        words, steps = seen[edges[a] : edges[b]], [x - edges[a] for x in edges[a : b + 1]]
-        ahead = shares[words]
-        (alpha, scale), beta = forward(a, b, before, ahead), np.ones_like(ahead)
-        beta[steps[-2] :][: len(beyond)] = beyond
+                scales[k] = now @ ones
+                now /= scales[k]
+            row = now
+        last = np.asarray(steps)[size[group] - 1] + np.arange(len(group))
+        beta[last] = beyond[group] / (alpha[last] * beyond[group]).sum(axis=1, keepdims=True)
         for k in range(len(steps) - 2, 0, -1):
-            part, row = ahead[steps[k] : steps[k + 1]], beta[steps[k - 1] :][: steps[k + 1] - steps[k]]
-            np.multiply(part, beta[steps[k] : steps[k + 1]], out=part)
-            np.matmul(part, back32, out=row)
-            if not k % _SCALED:
-                np.divide(row, row @ ones, out=row)
+            part = ahead[steps[k] : steps[k + 1]]
+            part *= beta[steps[k] : steps[k + 1]]
+            if k in scales:
+                part /= scales[k]
+            np.matmul(part, back32, out=beta[steps[k - 1] :][: len(part)])
         ahead[: steps[1]] *= beta[: steps[1]]
-        beyond = ahead[: steps[1]] @ back32
-        beyond /= beyond @ ones
         beta *= alpha
-        whole = beta @ ones
-        beta /= whole
-        whole *= scale
-        ahead /= whole
-        if a:
-            moved += before[: steps[1]].T @ ahead[: steps[1]]
-        for low, mid, high in zip(steps[:-2], steps[1:-1], steps[2:], strict=True):
-            moved += alpha[low : low + high - mid].T @ ahead[mid:high]
+        moved += before[group].T @ ahead[: steps[1]]
+        for a, b, c in zip(steps[:-2], steps[1:-1], steps[2:], strict=True):
+            moved += alpha[a : a + c - b].T @ ahead[b:c]
+        begun += beta[: steps[1]][low[group] == first[text[group]]].sum(axis=0, dtype=float)
         for k in range(states):
-            emitted[:, k] += np.bincount(words, beta[:, k], len(emits))
-    return beta[: edges[1]].sum(axis=0, dtype=float), moves * moved, emitted
+            emitted[k] += np.bincount(words, beta[:, k], len(emits))
+    return begun, moves * moved, emitted.T
 
 
 def _likelihood(places: np.ndarray, first: np.ndarray, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> np.ndarray:

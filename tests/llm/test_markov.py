@@ -124,3 +124,19 @@ def test_empty_tables(spark):
     untrained = fit_markov(docs.where("false"))
     assert sorted(r.n_tokens for r in score_texts(docs, untrained).collect()) == [1, 3]
     assert score_texts(docs.where("false"), untrained).collect() == []
+
+
+def test_cutting_texts_into_pieces_changes_no_expected_count(monkeypatch):
+    rng = np.random.default_rng(6)
+    start, moves, emits = rng.random(3), rng.random((3, 3)) + 9 * np.eye(3), rng.random((50, 3)) ** 4 + 1e-4
+    start, moves = start / start.sum(), moves / moves.sum(axis=1, keepdims=True)
+    sizes = [1, 2, 7, 8, 9, 64, 65, 500, 1, 333, 16]
+    places, first = rng.integers(0, 50, sum(sizes)), np.cumsum([0, *sizes])
+    results = []
+    for piece, together in ((1000, 100), (8, 3), (64, 4), (1, 1000)):
+        monkeypatch.setattr(markov, "PIECE", piece)
+        monkeypatch.setattr(markov, "TOGETHER", together)
+        results.append(markov._expect(places, first, start, moves, emits))
+    for other in results[1:]:
+        for a, b in zip(results[0], other, strict=True):
+            assert np.allclose(a, b, rtol=1e-4, atol=1e-4)

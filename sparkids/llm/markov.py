@@ -35,7 +35,7 @@ UNSEEN = 0.1
 BLOCK_BYTES = 4 << 20
 # Tokens in a piece of a text, and pieces that are worked on side by side.
 PIECE = 256
-TOGETHER = 512
+TOGETHER = 1024
 # Steps after which the recursions are scaled; single precision allows for more.
 _SCALED = 4
 # Steps after which the ways from different first states are compared.
@@ -326,12 +326,12 @@ def _answered(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     return blocks.join(answers.where("block >= 0").groupBy("block").agg(parts["sums"].alias("sums")), "block", "left")
 
 
-def _emissions(batch: pa.RecordBatch, row: int, common: np.ndarray, at: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expected emissions of a block's words, and the counts of those not common."""
-    width = emits.shape[1] + 1
+def _emissions(batch: pa.RecordBatch, row: int, common: np.ndarray, at: np.ndarray, emits: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Expected emissions of a block's words, and the last of ``width`` sums of those
+    not common: after training, their counts."""
     others = np.frombuffer(b"".join(batch.column("sums")[row].as_py() or []), np.float32).reshape(-1, width)
-    out = np.empty((len(common), width - 1))
-    out[common], out[~common] = emits[at], others[:, :-1]
+    out = np.empty((len(common), emits.shape[1]))
+    out[common], out[~common] = emits[at], others[:, : emits.shape[1]]
     return out, others[:, -1]
 
 
@@ -344,12 +344,13 @@ def _first_guess(words: np.ndarray, states: int) -> np.ndarray:
 def _round(blocks: DataFrame, lexicon, shared, states: int, last: bool) -> DataFrame:
     """The messages of one Baum-Welch round, added up. Both ``lexicon`` and the
     model, ``shared``, are broadcast. Without a model, words are dealt to the
-    states by their counts and the first guess."""
-    buckets = shuffle_partitions(blocks.sparkSession)
+    states by their counts and the first guess. The ``last`` round adds up the words'
+    counts, too."""
+    buckets, width = shuffle_partitions(blocks.sparkSession), states + last
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lexicon.value
-        sums, totals = np.zeros((len(known.hashes), states + 1), np.float32), np.zeros((states + 2, states + 1))
+        sums, totals = np.zeros((len(known.hashes), width), np.float32), np.zeros((states + 2, width))
         for batch in batches:
             for row in range(len(batch)):
                 words, places, first = _read(batch, row)
@@ -359,18 +360,19 @@ def _round(blocks: DataFrame, lexicon, shared, states: int, last: bool) -> DataF
                     emitted = n[:, None] * _first_guess(words, states)
                 else:
                     start, moves, mass, emits = shared.value
-                    chance = (_emissions(batch, row, common, at, emits)[0] + UNSEEN / states) / mass
+                    chance = (_emissions(batch, row, common, at, emits, states)[0] + UNSEEN / states) / mass
                     begun, moved, emitted = _expect(places, first, start, moves, chance)
-                    totals[:-1, :-1] += np.r_[moved, begun[None]]
-                totals[-1, :-1] += emitted.sum(axis=0)
-                emitted = np.c_[emitted, n]
+                    totals[:-1, :states] += np.r_[moved, begun[None]]
+                totals[-1, :states] += emitted.sum(axis=0)
+                if last:
+                    emitted = np.c_[emitted, n]
                 sums[at] += emitted[common]
                 yield _messages(batch.column("block")[row].as_py(), words[~common], emitted[~common], buckets)
-        seen = sums[:, -1] > 0
+        seen = sums.any(axis=1)
         yield _messages(_COMMON, known.hashes[seen], sums[seen], buckets)
         yield _rows([(_TOTALS, _COMMON, np.arange(states + 2, dtype=np.uint64), totals.astype(np.float32))])
 
-    return blocks.mapInArrow(run, _MESSAGE).groupBy("bucket").applyInArrow(_add_up(states + 1, last), _MESSAGE)
+    return blocks.mapInArrow(run, _MESSAGE).groupBy("bucket").applyInArrow(_add_up(width, last), _MESSAGE)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
@@ -405,7 +407,7 @@ def fit_markov(docs: DataFrame, text: str = "text", states: int = STATES) -> Mar
             answers, old = spark.read.schema(_MESSAGE).parquet(path), path
             emits = np.zeros((len(lexicon.hashes), states), np.float32)
             for row in answers.where(F.col("block") == _COMMON).toArrow().to_pylist():
-                words, sums = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sums"], np.float32).reshape(-1, states + 1)[:, :-1]
+                words, sums = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sums"], np.float32).reshape(-1, states + (k == ROUNDS))[:, :states]
                 if row["bucket"] == _TOTALS:
                     totals = sums.astype(float)
                 else:
@@ -449,7 +451,7 @@ def score_texts(docs: DataFrame, model: MarkovModel, id: str = "doc_id", text: s
             for row in range(len(batch)):
                 words, places, first = _read(batch, row)
                 common, at = lexicon.look_up(words)
-                chance, counts = _emissions(batch, row, common, at, emits)
+                chance, counts = _emissions(batch, row, common, at, emits, states + 1)
                 n = np.empty(len(words))
                 n[common], n[~common] = lexicon.counts[at], counts
                 add = lambda x: np.add.reduceat(x[places], first[:-1])

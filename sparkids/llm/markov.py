@@ -91,6 +91,15 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
+def _to_planes(x: np.ndarray) -> bytes:
+    """Numbers of four bytes, first bytes of all before second ones, which compresses better."""
+    return np.ascontiguousarray(x).reshape(-1).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).reshape(-1).view(kind)
+
+
 def _blocks(docs: DataFrame, id: Column, text: str) -> DataFrame:
     """Texts in blocks: the distinct words of a block in order, the place of each
     token's word among them (compressed, byte by byte), and each text's first token."""
@@ -101,8 +110,7 @@ def _blocks(docs: DataFrame, id: Column, text: str) -> DataFrame:
                 tokens, first = _tokens(part.column("text"))
                 words, places = np.unique(tokens, return_inverse=True)
                 ids = pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part.column("id"))
-                planes = np.ascontiguousarray(places.astype(np.int32).view(np.uint8).reshape(-1, 4).T)
-                coded = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+                coded = pa.compress(_to_planes(places.astype(np.int32)), "zstd", asbytes=True)
                 packed = [pa.array([x], pa.binary()) for x in (words.tobytes(), coded, first.astype(np.int64).tobytes())]
                 yield pa.RecordBatch.from_arrays([ids, *packed], ["ids", "words", "places", "first"])
 
@@ -114,8 +122,7 @@ def _blocks(docs: DataFrame, id: Column, text: str) -> DataFrame:
 def _read(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, ...]:
     words, coded, first = (batch.column(name)[row].as_buffer() for name in ("words", "places", "first"))
     first = np.frombuffer(first, np.int64)
-    planes = np.frombuffer(pa.decompress(coded, 4 * int(first[-1]), "zstd"), np.uint8).reshape(4, -1)
-    return np.frombuffer(words, np.uint64), np.ascontiguousarray(planes.T).view(np.int32).ravel(), first
+    return np.frombuffer(words, np.uint64), _from_planes(pa.decompress(coded, 4 * int(first[-1]), "zstd"), np.int32), first
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,7 +298,7 @@ def _messages(block: int, words: np.ndarray, sums: np.ndarray, buckets: int) ->
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     bucket, block, words, sums = zip(*rows, strict=True) if rows else [()] * 4
-    packed = [pa.array([x.tobytes() for x in column], pa.binary()) for column in (words, sums)]
+    packed = [pa.array([x.tobytes() for x in words], pa.binary()), pa.array([_to_planes(x) for x in sums], pa.binary())]
     return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(block, pa.int64()), *packed], ["bucket", "block", "words", "sums"])
 
 
@@ -301,7 +308,7 @@ def _add_up(width: int, last: bool) -> Callable[[pa.Table], pa.Table]:
         words it sent, or after the ``last`` round one row keeps them all."""
         bucket, blocks = messages["bucket"][0].as_py(), messages["block"].to_pylist()
         words = [np.frombuffer(x.as_buffer(), np.uint64) for x in messages["words"]]
-        sums = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in messages["sums"]]).reshape(-1, width)
+        sums = np.concatenate([_from_planes(x.as_buffer(), np.float32) for x in messages["sums"]]).reshape(-1, width)
         keys, at = np.unique(np.concatenate(words), return_inverse=True)
         total = np.stack([np.bincount(at, sums[:, k], len(keys)) for k in range(width)], axis=1).astype(np.float32)
         common, out, end = np.zeros(len(keys), bool), [], 0
@@ -329,7 +336,8 @@ def _answered(blocks: DataFrame, answers: DataFrame) -> DataFrame:
 def _emissions(batch: pa.RecordBatch, row: int, common: np.ndarray, at: np.ndarray, emits: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Expected emissions of a block's words, and the last of ``width`` sums of those
     not common: after training, their counts."""
-    others = np.frombuffer(b"".join(batch.column("sums")[row].as_py() or []), np.float32).reshape(-1, width)
+    parts = [_from_planes(x, np.float32) for x in batch.column("sums")[row].as_py() or []]
+    others = np.concatenate([np.zeros(0, np.float32), *parts]).reshape(-1, width)
     out = np.empty((len(common), emits.shape[1]))
     out[common], out[~common] = emits[at], others[:, : emits.shape[1]]
     return out, others[:, -1]
@@ -407,7 +415,7 @@ def fit_markov(docs: DataFrame, text: str = "text", states: int = STATES) -> Mar
             answers, old = spark.read.schema(_MESSAGE).parquet(path), path
             emits = np.zeros((len(lexicon.hashes), states), np.float32)
             for row in answers.where(F.col("block") == _COMMON).toArrow().to_pylist():
-                words, sums = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sums"], np.float32).reshape(-1, states + (k == ROUNDS))[:, :states]
+                words, sums = np.frombuffer(row["words"], np.uint64), _from_planes(row["sums"], np.float32).reshape(-1, states + (k == ROUNDS))[:, :states]
                 if row["bucket"] == _TOTALS:
                     totals = sums.astype(float)
                 else:

@@ -23,7 +23,7 @@ def _texts(rng, n):
 
 
 def _others(model):
-    return [np.frombuffer(r.sums, np.float32).reshape(-1, len(model.start) + 1)[:, :-1] for r in model.others.collect()]
+    return [markov._from_planes(r.sums, np.float32).reshape(-1, len(model.start) + 1)[:, :-1] for r in model.others.collect()]
 
 
 def test_forward_recursion_and_expected_counts_sum_over_all_paths():

@@ -1,7 +1,7 @@
 """Training across sites and averaging of site models.
 
 Local training is sequential SGD, so it runs as one Python task per
-(site, shard) group with ``applyInPandas``; shards bound every group's size.
+(site, shard) group with ``applyInArrow``; shards bound every group's size.
 The model travels as a broadcast variable. Averaging, gradients of the linear
 model and all bookkeeping are Spark aggregations.
 """
@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ UPDATE_SCHEMA = (
     "site int, shard int, n_rows long, layer int, unit int, bias double, weights array<double>, "
     "epoch int, batches long, loss_sum double"
 )
+_INT, _LONG, _DOUBLE = pa.int32(), pa.int64(), pa.float64()
+_UPDATES = pa.schema(
+    {
+        "site": _INT, "shard": _INT, "n_rows": _LONG, "layer": _INT, "unit": _INT, "bias": _DOUBLE,
+        "weights": pa.list_(_DOUBLE), "epoch": _INT, "batches": _LONG, "loss_sum": _DOUBLE,
+    }
+)
 
 
 def init_layers(sizes: Sequence[int], seed: int) -> Layers:
@@ -50,30 +58,45 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def batch_gradients(layers: Layers, x: np.ndarray, y: np.ndarray) -> tuple[float, list]:
-    """Mean cross-entropy of a batch and its gradients per layer."""
+def _layer_views(flat: np.ndarray, layers: Layers) -> Layers:
+    """Parts of one long vector in the shapes of ``layers``."""
+    views, at = [], 0
+    for w, b in layers:
+        middle, end = at + w.size, at + w.size + b.size
+        views.append((flat[at:middle].reshape(w.shape), flat[middle:end]))
+        at = end
+    return views
+
+
+def batch_gradients(layers: Layers, x: np.ndarray, y: np.ndarray, out: Layers | None = None) -> tuple[float, Layers]:
+    """Mean cross-entropy of a batch and its gradients per layer, written to
+    ``out`` if given."""
+    grads = out or [(np.empty_like(w), np.empty_like(b)) for w, b in layers]
     acts = [x]
-    pre = []
-    h = x
     for i, (w, b) in enumerate(layers):
-        z = h @ w.T + b
-        pre.append(z)
-        h = np.maximum(z, 0.0) if i < len(layers) - 1 else z
-        acts.append(h)
-    logits = acts[-1]
-    m = logits.max(axis=1, keepdims=True)
-    lse = (m + np.log(np.exp(logits - m).sum(axis=1, keepdims=True)))[:, 0]
-    n = x.shape[0]
-    loss = float(np.mean(lse - logits[np.arange(n), y]))
-    d = _softmax(logits)
-    d[np.arange(n), y] -= 1.0
+        z = acts[-1] @ w.T
+        z += b
+        if i < len(layers) - 1:
+            np.maximum(z, 0.0, out=z)
+        acts.append(z)
+    d = acts.pop()
+    n = len(x)
+    rows = np.arange(n)
+    own = d[rows, y]
+    m = np.maximum.reduce(d, axis=1, keepdims=True)
+    d -= m
+    np.exp(d, out=d)
+    total = np.add.reduce(d, axis=1, keepdims=True)
+    loss = float(np.add.reduce((m + np.log(total))[:, 0] - own)) / n
+    d /= total
+    d[rows, y] -= 1.0
     d /= n
-    grads = [None] * len(layers)
     for i in range(len(layers) - 1, -1, -1):
-        w, _ = layers[i]
-        grads[i] = (d.T @ acts[i], d.sum(axis=0))
+        np.matmul(d.T, acts[i], out=grads[i][0])
+        np.add.reduce(d, axis=0, out=grads[i][1])
         if i > 0:
-            d = (d @ w) * (pre[i - 1] > 0)
+            d = d @ layers[i][0]
+            np.putmask(d, acts[i] <= 0, 0.0)
     return loss, grads
 
 
@@ -90,10 +113,12 @@ def local_sgd(
     """Momentum SGD (v = momentum*v + g; p -= lr*v) over shuffled batches.
 
     The momentum buffers persist across epochs of one call. Returns the
-    trained layers and, per epoch, (batches, sum of batch mean losses).
+    trained layers and, per epoch, (batches, sum of batch mean losses). All
+    parameters lie in one vector, so that a step takes few NumPy calls.
     """
-    params = [(w.copy(), b.copy()) for w, b in layers]
-    bufs = [(np.zeros_like(w), np.zeros_like(b)) for w, b in params]
+    values = np.concatenate([part.ravel() for layer in layers for part in layer])
+    slopes, velocity, step = np.empty_like(values), np.zeros_like(values), np.empty_like(values)
+    params, grads = _layer_views(values, layers), _layer_views(slopes, layers)
     n = x.shape[0]
     report = []
     for epoch in range(epochs):
@@ -101,20 +126,25 @@ def local_sgd(
         total, batches = 0.0, 0
         for start in range(0, n, batch_size):
             idx = order[start : start + batch_size]
-            loss, grads = batch_gradients(params, x[idx], y[idx])
+            loss, _ = batch_gradients(params, x.take(idx, axis=0), y[idx], grads)
             total += loss
             batches += 1
-            for i, ((w, b), (gw, gb), (vw, vb)) in enumerate(zip(params, grads, bufs)):
-                vw *= momentum
-                vw += gw
-                vb *= momentum
-                vb += gb
-                w -= lr * vw
-                b -= lr * vb
+            velocity *= momentum
+            velocity += slopes
+            np.multiply(velocity, lr, out=step)
+            values -= step
         report.append((batches, total))
     return params, report
 
 
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    """The feature arrays of all rows as one matrix, without a Python object per row."""
+    if features.null_count:
+        raise ValueError("an example lacks its features")
+    parts = [c.flatten().to_numpy(zero_copy_only=False).reshape(len(c), -1) for c in features.chunks if len(c)]
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+
+
 def train_sites(
     examples: DataFrame,
     layers: Layers | Mapping[int, Layers],
@@ -137,27 +167,25 @@ def train_sites(
     """
     shipped = examples.sparkSession.sparkContext.broadcast(layers)
 
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key, kind="stable")
-        site, shard = int(pdf["site"].iloc[0]), int(pdf["shard"].iloc[0])
+    def fit_group(group: pa.Table) -> pa.Table:
+        site, shard = group["site"][0].as_py(), group["shard"][0].as_py()
         start = shipped.value[site] if isinstance(shipped.value, dict) else shipped.value
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        y = pdf["label"].to_numpy().astype(np.int64)
+        order = np.argsort(group[key].to_numpy(), kind="stable")
+        x = _matrix(group["features"]).take(order, axis=0)
+        y = group["label"].to_numpy().astype(np.int64)[order]
         trained, report = local_sgd(
             start, x, y, epochs, batch_size, lr, momentum, (seed, round, site, shard)
         )
+        same = {"site": site, "shard": shard, "n_rows": len(y)}
         rows = []
         for layer, (w, b) in enumerate(trained):
             for unit in range(w.shape[0]):
-                rows.append((site, shard, len(pdf), layer, unit, float(b[unit]), w[unit].tolist(), None, None, None))
+                rows.append(same | {"layer": layer, "unit": unit, "bias": float(b[unit]), "weights": w[unit].tolist()})
         for epoch, (batches, total) in enumerate(report):
-            rows.append((site, shard, len(pdf), None, None, None, None, epoch + 1, batches, total))
-        return pd.DataFrame(
-            rows,
-            columns=["site", "shard", "n_rows", "layer", "unit", "bias", "weights", "epoch", "batches", "loss_sum"],
-        )
+            rows.append(same | {"epoch": epoch + 1, "batches": batches, "loss_sum": total})
+        return pa.Table.from_pylist(rows, schema=_UPDATES)
 
-    return examples.select(key, "site", "shard", "features", "label").groupBy("site", "shard").applyInPandas(
+    return examples.select(key, "site", "shard", "features", "label").groupBy("site", "shard").applyInArrow(
         fit_group, UPDATE_SCHEMA
     )
 

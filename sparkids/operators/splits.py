@@ -75,21 +75,22 @@ def site_summary(
     )
 
 
-def _numbered(df: DataFrame, key: str, by: Sequence[str], order: Sequence[str], hashed: int | None = None) -> DataFrame:
+def _numbered(df: DataFrame, key: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key of ``df`` with ``_copies`` and ``_start``, the rows before
     it in ``order``.
 
     Only the keys are sorted and numbered; the other columns join their key
     afterwards and are shuffled once. A null key fails the job.
     """
-    checked = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null in {key}"))).otherwise(F.col(key))
-    keys = df.select(*by, checked.alias(key)).groupBy(*by, key).agg(F.count(F.lit(1)).alias("_n"))
-    if hashed is not None:
-        keys = keys.withColumn("_h", _seeded_order(key, hashed))
+    keys = df.select(*by, _present(key).alias(key)).groupBy(*by, key).agg(F.count(F.lit(1)).alias("_n"))
     places = prefix_positions(keys, order, by, weight="_n", out="_start").select(*by, key, "_start")
     return _collapse(df, key, by).join(places, [*by, key])
 
 
+def _present(key: str):
+    return F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null in {key}"))).otherwise(F.col(key))
+
+
 def _collapse(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     others = [c for c in df.columns if c not in (key, *by)]
     return df.groupBy(*by, key).agg(
@@ -97,8 +98,8 @@ def _collapse(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _seeded_order(key: str, seed: int):
-    return F.xxhash64(F.lit(seed), F.col(key))
+def _seeded_order(key, seed: int):
+    return F.xxhash64(F.lit(seed), F.col(key) if isinstance(key, str) else key)
 
 
 # Integer division: doubles are inexact from about 1e11 rows on.
@@ -110,14 +111,31 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``: each group of ``by`` with N rows gets
     n = ceil(N / max_shard_rows) shards, and shard i holds exactly
-    floor((i+1)N/n) - floor(iN/n) rows of a seeded random order."""
+    floor((i+1)N/n) - floor(iN/n) rows of a seeded random order.
+
+    Rows are counted by the first 16 bits of their place in that order, which
+    settles the shard of nearly all of them without a sort or shuffle. Only rows
+    that share these bits with the end of a shard are numbered. A null key fails
+    the job. ``df`` is read a few times.
+    """
     by = list(by)
-    placed = _numbered(df, key, by, ["_h", key], hashed=seed)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_N")).withColumn(
-        "_shards", F.ceil(F.col("_N") / F.lit(max_shard_rows))
-    )
-    rows = copy_positions(placed.join(maybe_broadcast(sizes), by), "_start", "_copies", "_p")
-    return rows.withColumn("shard", F.expr(SHARD_OF_POSITION).cast("int")).drop("_start", "_copies", "_p", "_N", "_shards")
+    hashed = df.withColumn("_h", _seeded_order(_present(key), seed)).withColumn("_bin", F.shiftright("_h", 48))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = hashed.groupBy(*by, "_bin").agg(F.count(F.lit(1)).alias("_here"))
+    bins = bins.withColumns({"_N": F.sum("_here").over(group), "_start": F.coalesce(F.sum("_here").over(before), F.lit(0))})
+    bins = bins.withColumn("_shards", F.ceil(F.col("_N") / F.lit(max_shard_rows)))
+    first = bins.withColumn("_p", F.col("_start")).withColumn("shard", F.expr(SHARD_OF_POSITION).cast("int"))
+    last = F.expr(SHARD_OF_POSITION).cast("int") != F.col("shard")
+    bins = first.withColumn("_p", F.col("_start") + F.col("_here") - 1).withColumn("_cut", last).drop("_p", "_here").checkpoint(eager=True)
+
+    rows = hashed.join(maybe_broadcast(bins), [*by, "_bin"])
+    settled = rows.where(~F.col("_cut")).select(*df.columns, "shard")
+    if not bins.where("_cut").limit(1).count():
+        return settled
+    place = F.row_number().over(Window.partitionBy(*by, "_bin").orderBy("_h", key))
+    numbered = rows.where("_cut").withColumn("_p", F.col("_start") + place - 1)
+    return settled.unionByName(numbered.select(*df.columns, F.expr(SHARD_OF_POSITION).cast("int").alias("shard")))
 
 
 def assign_batches(df: DataFrame, key: str, size: int = 32, by: Sequence[str] = ()) -> DataFrame:

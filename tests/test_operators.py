@@ -14,6 +14,7 @@ from sparkids.operators.network import complete_rounds, forward
 from sparkids.operators.profiling import profile_columns, profile_histograms
 from sparkids.operators.splits import assign_batches, assign_shards, train_test_split
 from sparkids.operators.taxonomy import require_known_labels, unmapped_labels
+from sparkids.operators.summaries import batch_summaries, merge_summaries, summarize
 from sparkids.operators.training import average_models, batch_gradients, local_sgd
 
 
@@ -96,6 +97,29 @@ def test_shards_are_near_equal(spark):
     assert sizes == [3, 3, 4]
 
 
+def test_shards_cut_a_seeded_order_without_shuffling_all_rows(spark):
+    df = spark.range(3000).selectExpr("id % 2900 AS key", "CAST(id % 2900 % 2 AS INT) AS site", "array(id % 2900) AS features")
+    got = assign_shards(df, "key", 400, 5)
+    places = df.select("site", "key", F.xxhash64(F.lit(5), "key").alias("h")).collect()
+    expected = []
+    for site in (0, 1):
+        order = sorted((r.h, r.key) for r in places if r.site == site)
+        n, shards = len(order), math.ceil(len(order) / 400)
+        expected += [(key, site, ((p + 1) * shards - 1) // n) for p, (_, key) in enumerate(order)]
+    assert sorted(map(tuple, got.select("key", "site", "shard").collect())) == sorted(expected)
+    plan = got.where("shard >= 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan  # the features are not grouped by key
+
+
+def test_batch_summaries_match_the_aggregates(spark):
+    rows = [(1.0, None), (float("nan"), None), (-0.0, None), (7.5, None), (None, None)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(3)
+    ask = ["column", "rows", "missing", F.round("mean", 9), F.round("squares", 9), "low", "high"]
+    got = merge_summaries(batch_summaries(df, ["a", "b"])).select(*ask)
+    expected = merge_summaries(summarize(df, ["a", "b"], sketches=False)).select(*ask)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_batches_follow_key_order_with_short_last(spark):
     df = spark.range(70).union(spark.range(5)).withColumnRenamed("id", "key")
     out = assign_batches(df, "key", 32).groupBy("batch").count().orderBy("batch").collect()

@@ -28,6 +28,8 @@ UPDATE_SCHEMA = (
     "site int, shard int, n_rows long, layer int, unit int, bias double, weights array<double>, "
     "epoch int, batches long, loss_sum double"
 )
+# Batches whose rows are fetched together.
+_FETCHED = 64
 _INT, _LONG, _DOUBLE = pa.int32(), pa.int64(), pa.float64()
 _UPDATES = pa.schema(
     {
@@ -58,46 +60,74 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _layer_views(flat: np.ndarray, layers: Layers) -> Layers:
-    """Parts of one long vector in the shapes of ``layers``."""
+def _flatten(layers: Layers) -> np.ndarray:
+    """All parameters in one vector, layer by layer: weights by input, then biases."""
+    return np.concatenate([part.ravel() for w, b in layers for part in (w.T, b)])
+
+
+def _matrices(flat: np.ndarray, layers: Layers) -> list[np.ndarray]:
+    """Parts of such a vector as one (inputs + 1) x outputs matrix per layer."""
     views, at = [], 0
     for w, b in layers:
-        middle, end = at + w.size, at + w.size + b.size
-        views.append((flat[at:middle].reshape(w.shape), flat[middle:end]))
+        end = at + w.size + b.size
+        views.append(flat[at:end].reshape(-1, len(b)))
         at = end
     return views
 
 
-def batch_gradients(layers: Layers, x: np.ndarray, y: np.ndarray, out: Layers | None = None) -> tuple[float, Layers]:
-    """Mean cross-entropy of a batch and its gradients per layer, written to
-    ``out`` if given."""
-    grads = out or [(np.empty_like(w), np.empty_like(b)) for w, b in layers]
-    acts = [x]
-    for i, (w, b) in enumerate(layers):
-        z = acts[-1] @ w.T
-        z += b
-        if i < len(layers) - 1:
-            np.maximum(z, 0.0, out=z)
-        acts.append(z)
-    d = acts.pop()
-    n = len(x)
-    rows = np.arange(n)
-    own = d[rows, y]
-    m = np.maximum.reduce(d, axis=1, keepdims=True)
-    d -= m
-    np.exp(d, out=d)
-    total = np.add.reduce(d, axis=1, keepdims=True)
-    loss = float(np.add.reduce((m + np.log(total))[:, 0] - own)) / n
-    d /= total
-    d[rows, y] -= 1.0
-    d /= n
-    for i in range(len(layers) - 1, -1, -1):
-        np.matmul(d.T, acts[i], out=grads[i][0])
-        np.add.reduce(d, axis=0, out=grads[i][1])
+def _unflatten(flat: np.ndarray, layers: Layers) -> Layers:
+    return [(m[:-1].T.copy(), m[-1].copy()) for m in _matrices(flat, layers)]
+
+
+def _with_ones(x: np.ndarray) -> np.ndarray:
+    """Inputs with a column of ones, which the biases are multiplied by."""
+    out = np.ones((x.shape[0], x.shape[1] + 1))
+    out[:, :-1] = x
+    return out
+
+
+def _room(layers: Layers, n: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Arrays for a batch of ``n`` rows, used again by every batch: per hidden layer
+    its sums, its outputs with a column of ones, and their slopes."""
+    return [(np.empty((n, len(b))), np.ones((n, len(b) + 1)), np.empty((n, len(b)))) for _, b in layers[:-1]]
+
+
+def _backpropagate(
+    values: list[np.ndarray], slopes: list[np.ndarray], x: np.ndarray, truth: np.ndarray, logits: np.ndarray, room: list, scale: float
+) -> None:
+    """Write a batch's ``logits`` and the gradients of its summed cross-entropy times
+    ``scale`` to ``slopes``."""
+    ins = [x]
+    for w, (sums, outs, _) in zip(values, room):
+        np.matmul(ins[-1], w, out=sums)
+        np.maximum(sums, 0.0, out=outs[:, :-1])
+        ins.append(outs)
+    np.matmul(ins[-1], values[-1], out=logits)
+    d = np.exp(logits - np.maximum.reduce(logits, axis=1, keepdims=True))
+    d /= np.add.reduce(d, axis=1, keepdims=True)
+    d -= truth
+    d *= scale
+    for i in range(len(values) - 1, -1, -1):
+        np.matmul(ins[i].T, d, out=slopes[i])
         if i > 0:
-            d = d @ layers[i][0]
-            np.putmask(d, acts[i] <= 0, 0.0)
-    return loss, grads
+            sums, _, back = room[i - 1]
+            d = np.matmul(d, values[i][:-1].T, out=back)
+            np.copyto(d, 0.0, where=sums <= 0)
+
+
+def _cross_entropy(logits: np.ndarray, y: np.ndarray) -> np.ndarray:
+    top = logits.max(axis=1)
+    return top + np.log(np.exp(logits - top[:, None]).sum(axis=1)) - logits[np.arange(len(y)), y]
+
+
+def batch_gradients(layers: Layers, x: np.ndarray, y: np.ndarray) -> tuple[float, Layers]:
+    """Mean cross-entropy of a batch and its gradients per layer."""
+    values, classes = _flatten(layers), len(layers[-1][1])
+    slopes, logits = np.empty_like(values), np.empty((len(x), classes))
+    _backpropagate(
+        _matrices(values, layers), _matrices(slopes, layers), _with_ones(x), np.eye(classes)[y], logits, _room(layers, len(x)), 1 / len(x)
+    )
+    return float(_cross_entropy(logits, y).mean()), _unflatten(slopes, layers)
 
 
 def local_sgd(
@@ -114,27 +144,35 @@ def local_sgd(
 
     The momentum buffers persist across epochs of one call. Returns the
     trained layers and, per epoch, (batches, sum of batch mean losses). All
-    parameters lie in one vector, so that a step takes few NumPy calls.
+    parameters lie in one vector and rows are fetched for many batches at once,
+    so that a step takes few NumPy calls; ``velocity`` is lr*v.
     """
-    values = np.concatenate([part.ravel() for layer in layers for part in layer])
-    slopes, velocity, step = np.empty_like(values), np.zeros_like(values), np.empty_like(values)
-    params, grads = _layer_views(values, layers), _layer_views(slopes, layers)
-    n = x.shape[0]
+    flat = _flatten(layers)
+    flat_slopes, velocity = np.empty_like(flat), np.zeros_like(flat)
+    values, slopes = _matrices(flat, layers), _matrices(flat_slopes, layers)
+    truths, rooms = np.eye(len(layers[-1][1])), {}
     report = []
     for epoch in range(epochs):
-        order = np.random.default_rng([*seeds, epoch]).permutation(n)
+        order = np.random.default_rng([*seeds, epoch]).permutation(len(x))
         total, batches = 0.0, 0
-        for start in range(0, n, batch_size):
-            idx = order[start : start + batch_size]
-            loss, _ = batch_gradients(params, x.take(idx, axis=0), y[idx], grads)
-            total += loss
-            batches += 1
-            velocity *= momentum
-            velocity += slopes
-            np.multiply(velocity, lr, out=step)
-            values -= step
+        for begin in range(0, len(x), _FETCHED * batch_size):
+            idx = order[begin : begin + _FETCHED * batch_size]
+            rows, labels = _with_ones(x.take(idx, axis=0)), y[idx]
+            truth, logits = truths[labels], np.empty((len(idx), len(truths)))
+            starts = np.arange(0, len(idx), batch_size)
+            sizes = np.minimum(batch_size, len(idx) - starts)
+            for low, n in zip(starts.tolist(), sizes.tolist()):
+                if n not in rooms:
+                    rooms[n] = _room(layers, n)
+                part = slice(low, low + n)
+                _backpropagate(values, slopes, rows[part], truth[part], logits[part], rooms[n], lr / n)
+                velocity *= momentum
+                velocity += flat_slopes
+                flat -= velocity
+            total += float((np.add.reduceat(_cross_entropy(logits, labels), starts) / sizes).sum())
+            batches += len(starts)
         report.append((batches, total))
-    return params, report
+    return _unflatten(flat, layers), report
 
 
 def _matrix(features: pa.ChunkedArray) -> np.ndarray:

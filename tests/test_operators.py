@@ -256,6 +256,26 @@ def test_local_sgd_lowers_loss_and_is_seeded():
     assert np.allclose(forward(x, a), x @ a[0][0].T + a[0][1])
 
 
+def test_local_sgd_takes_the_steps_of_its_formula():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(2500, 6)), rng.integers(0, 3, 2500)
+    layers = [(rng.normal(size=(5, 6)), rng.normal(size=5)), (rng.normal(size=(3, 5)), rng.normal(size=3))]
+    trained, report = local_sgd(layers, x, y, 2, 32, 0.01, 0.9, (4,))
+    flat = [part.copy() for layer in layers for part in layer]
+    velocity = [np.zeros_like(part) for part in flat]
+    for epoch in range(2):
+        order, total = np.random.default_rng([4, epoch]).permutation(2500), 0.0
+        for low in range(0, 2500, 32):
+            idx = order[low : low + 32]
+            loss, grads = batch_gradients([(flat[0], flat[1]), (flat[2], flat[3])], x[idx], y[idx])
+            total += loss
+            velocity = [0.9 * v + g for v, g in zip(velocity, [part for layer in grads for part in layer])]
+            flat = [part - 0.01 * v for part, v in zip(flat, velocity)]
+        assert report[epoch] == (79, pytest.approx(total, rel=1e-9))
+    for got, want in zip([part for layer in trained for part in layer], flat):
+        assert np.allclose(got, want, rtol=1e-9, atol=1e-12)
+
+
 def test_logistic_reaches_the_minimizer(spark):
     rng = np.random.default_rng(5)
     x = rng.integers(0, 50, size=(400, 2)).astype(float)

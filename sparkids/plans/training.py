@@ -139,6 +139,11 @@ def _loss_weights(prep: Prepared) -> DataFrame:
     return F.broadcast(weights.select(F.col("class_code").alias("label"), "weight").checkpoint(eager=True))
 
 
+def _holdout(prep: Prepared) -> tuple[DataFrame, DataFrame]:
+    """The test examples in batches, kept until they are unpersisted, and the loss weights."""
+    return assign_batches(prep.test_examples(), "conn_id", 32).persist(StorageLevel.MEMORY_AND_DISK), _loss_weights(prep)
+
+
 def _evaluate(test: DataFrame, layers, weights: DataFrame):
     """Accuracy, class-weighted batch loss and confusion of one model; the
     holdout is scored once."""
@@ -166,6 +171,7 @@ def train_averaged_network(
     max_shard_rows: int = 250_000,
     prep: Prepared | None = None,
     examples: str | None = None,
+    holdout: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Train the network across three overlapping sites for ``rounds``
     averaging rounds, checkpointing and evaluating every round.
@@ -174,7 +180,8 @@ def train_averaged_network(
     per round as JSON), confusion/ (each site's matrix, JSON by site) and
     reports/ (one committed version per round). A rerun with the same
     ``out_dir`` resumes after the last complete saved round. ``examples`` is the
-    place of site examples that another run has stored already.
+    place of site examples that another run has stored already, and ``holdout`` its
+    test examples in batches and the loss weights.
     """
     out_dir = out_dir or workspace(spark, "train_averaged_network")
     prep = prep or prepared(spark, data_dir)
@@ -186,8 +193,7 @@ def train_averaged_network(
         store_site_examples(prep, f"{out_dir}/site_examples", max_shard_rows, seed)
     train = read_bucketed(spark, examples or f"{out_dir}/site_examples")
     site_rows = train.groupBy("site").agg(F.count(F.lit(1)).alias("train_rows")).collect()
-    test = assign_batches(prep.test_examples(), "conn_id", 32).persist(StorageLevel.MEMORY_AND_DISK)
-    weights = _loss_weights(prep)
+    test, weights = holdout or _holdout(prep)
 
     done = committed_versions(spark, f"{out_dir}/reports")
     if done:
@@ -221,7 +227,8 @@ def train_averaged_network(
             report = spark.read.parquet(f"{out_dir}/reports/v={previous[-1]}").unionByName(report)
         save_history(metrics.accuracy_history(report.withColumn("run_id", F.lit(0).cast("long"))), f"{out_dir}/history")
         report.write.mode("overwrite").parquet(f"{out_dir}/reports/v={r}")
-    test.unpersist()
+    if not holdout:
+        test.unpersist()
     final = committed_versions(spark, f"{out_dir}/reports")[-1]
     reports = spark.read.parquet(f"{out_dir}/reports/v={final}")
     return reports.select("round", "site", "train_rows", "test_rows", "accuracy", "loss")
@@ -276,11 +283,11 @@ def compare_network_shapes(
     out_dir = out_dir or workspace(spark, "compare_network_shapes")
     prep = prepared(spark, data_dir)
     store_site_examples(prep, f"{out_dir}/site_examples", seed=seed)
-    test = assign_batches(prep.test_examples(), "conn_id", 32).persist(StorageLevel.MEMORY_AND_DISK)
-    weights, found = _loss_weights(prep), []
+    (test, weights), found = _holdout(prep), []
     for name, layers in hidden.items():
         run = f"{out_dir}/{name}"
-        train_averaged_network(spark, data_dir, run, rounds, seed, tuple(layers), prep=prep, examples=f"{out_dir}/site_examples")
+        examples = f"{out_dir}/site_examples"
+        train_averaged_network(spark, data_dir, run, rounds, seed, tuple(layers), prep=prep, examples=examples, holdout=(test, weights))
         model = collect_layers(load_model(spark, f"{run}/models", rounds))[rounds]
         rows, accuracy, loss, _ = _evaluate(test, model, weights)
         found.append((name, sum(w.size + b.size for w, b in model), rows, accuracy, loss))

@@ -50,3 +50,10 @@ def test_retraining_reports_added_rows(spark, sf_small, scratch_dir):
     assert sum(r.capture_rows for r in rows) == spark.read.parquet(f"{sf_small}/conn_train.parquet").count()
     assert all(0 <= r.recall_after <= 1 for r in rows)
     assert spark.read.parquet(f"{scratch_dir}/after/scaler").count() == 41
+
+
+def test_compared_shapes_share_one_holdout(spark, sf_small, scratch_dir, monkeypatch):
+    calls, assign = [], training.assign_batches
+    monkeypatch.setattr(training, "assign_batches", lambda *args: calls.append(args) or assign(*args))
+    training.compare_network_shapes(spark, sf_small, scratch_dir, {"linear": (), "4": (4,)}, rounds=1)
+    assert len(calls) == 1

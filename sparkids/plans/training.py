@@ -144,6 +144,10 @@ def _holdout(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     return assign_batches(prep.test_examples(), "conn_id", 32).persist(StorageLevel.MEMORY_AND_DISK), _loss_weights(prep)
 
 
+def _site_models(out_dir: str, round: int) -> str:
+    return f"{out_dir}/site_models/round={round}"
+
+
 def _evaluate(test: DataFrame, layers, weights: DataFrame):
     """Accuracy, class-weighted batch loss and confusion of one model; the
     holdout is scored once."""
@@ -177,7 +181,8 @@ def train_averaged_network(
     averaging rounds, checkpointing and evaluating every round.
 
     Under ``out_dir``: models/ (one partition per round), history/ (accuracy
-    per round as JSON), confusion/ (each site's matrix, JSON by site) and
+    per round as JSON), confusion/ (each site's matrix, JSON by site),
+    site_models/ (what each shard of a site made of the round's model) and
     reports/ (one committed version per round). A rerun with the same
     ``out_dir`` resumes after the last complete saved round. ``examples`` is the
     place of site examples that another run has stored already, and ``holdout`` its
@@ -206,8 +211,8 @@ def train_averaged_network(
 
     for r in range(last + 1, rounds + 1):
         updates = train_sites(train, layers, seed=seed, round=r).where(F.col("layer").isNotNull())
-        updates = updates.checkpoint(eager=True)
-        layers = _averaged_layers(updates)
+        updates.write.mode("overwrite").parquet(_site_models(out_dir, r))
+        layers = _averaged_layers(spark.read.parquet(_site_models(out_dir, r)))
         save_model(layers_frame(spark, layers, r), f"{out_dir}/models")
         n_test, acc, loss, cm = _evaluate(test, layers, weights)
         report = spark.createDataFrame(
@@ -241,7 +246,8 @@ def compare_site_models(
     model: recall per model and class on the holdout.
 
     The lone models start from the same initial model, see the same examples
-    and train as many rounds; the shards of one site are still averaged.
+    and train as many rounds; the shards of one site are still averaged. In the first
+    round that is the same training, so its site models are taken from there.
     """
     out_dir = out_dir or workspace(spark, "compare_site_models")
     prep = prepared(spark, data_dir)
@@ -250,8 +256,10 @@ def compare_site_models(
     train = read_bucketed(spark, f"{out_dir}/site_examples")
     alone = dict.fromkeys(SITE_CLASSES, init_layers([N_FEATURES, 64, 32, len(CATEGORIES)], seed))
     for r in range(1, rounds + 1):
-        updates = train_sites(train, alone, seed=seed, round=r).where(F.col("layer").isNotNull())
-        updates = updates.checkpoint(eager=True)
+        if r == 1:
+            updates = spark.read.parquet(_site_models(out_dir, r))
+        else:
+            updates = train_sites(train, alone, seed=seed, round=r).where(F.col("layer").isNotNull()).checkpoint(eager=True)
         alone = {site: _averaged_layers(updates.where(F.col("site") == site)) for site in alone}
 
     models = {"averaged": averaged} | {f"site {site}": layers for site, layers in alone.items()}

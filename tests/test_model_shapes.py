@@ -57,3 +57,10 @@ def test_compared_shapes_share_one_holdout(spark, sf_small, scratch_dir, monkeyp
     monkeypatch.setattr(training, "assign_batches", lambda *args: calls.append(args) or assign(*args))
     training.compare_network_shapes(spark, sf_small, scratch_dir, {"linear": (), "4": (4,)}, rounds=1)
     assert len(calls) == 1
+
+
+def test_sites_alone_take_their_first_round_from_the_shared_run(spark, sf_small, scratch_dir, monkeypatch):
+    rounds, train = [], training.train_sites
+    monkeypatch.setattr(training, "train_sites", lambda *args, **more: rounds.append(more["round"]) or train(*args, **more))
+    training.compare_site_models(spark, sf_small, scratch_dir, rounds=2)
+    assert rounds == [1, 2, 2]

@@ -61,22 +61,22 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def _flatten(layers: Layers) -> np.ndarray:
-    """All parameters in one vector, layer by layer: weights by input, then biases."""
-    return np.concatenate([part.ravel() for w, b in layers for part in (w.T, b)])
+    """All parameters in one vector, layer by layer and unit by unit: weights, then the bias."""
+    return np.concatenate([np.column_stack([w, b]).ravel() for w, b in layers])
 
 
 def _matrices(flat: np.ndarray, layers: Layers) -> list[np.ndarray]:
-    """Parts of such a vector as one (inputs + 1) x outputs matrix per layer."""
+    """Parts of such a vector as one outputs x (inputs + 1) matrix per layer."""
     views, at = [], 0
     for w, b in layers:
         end = at + w.size + b.size
-        views.append(flat[at:end].reshape(-1, len(b)))
+        views.append(flat[at:end].reshape(len(b), -1))
         at = end
     return views
 
 
 def _unflatten(flat: np.ndarray, layers: Layers) -> Layers:
-    return [(m[:-1].T.copy(), m[-1].copy()) for m in _matrices(flat, layers)]
+    return [(m[:, :-1].copy(), m[:, -1].copy()) for m in _matrices(flat, layers)]
 
 
 def _with_ones(x: np.ndarray) -> np.ndarray:
@@ -88,31 +88,37 @@ def _with_ones(x: np.ndarray) -> np.ndarray:
 
 def _room(layers: Layers, n: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Arrays for a batch of ``n`` rows, used again by every batch: per hidden layer
-    its sums, its outputs with a column of ones, and their slopes."""
-    return [(np.empty((n, len(b))), np.ones((n, len(b) + 1)), np.empty((n, len(b)))) for _, b in layers[:-1]]
+    its outputs above a row of ones, which of them are positive, and their slopes."""
+    return [(np.ones((len(b) + 1, n)), np.empty((len(b), n), bool), np.empty((len(b), n))) for _, b in layers[:-1]]
 
 
 def _backpropagate(
     values: list[np.ndarray], slopes: list[np.ndarray], x: np.ndarray, truth: np.ndarray, logits: np.ndarray, room: list, scale: float
 ) -> None:
     """Write a batch's ``logits`` and the gradients of its summed cross-entropy times
-    ``scale`` to ``slopes``."""
-    ins = [x]
-    for w, (sums, outs, _) in zip(values, room):
-        np.matmul(ins[-1], w, out=sums)
-        np.maximum(sums, 0.0, out=outs[:, :-1])
+    ``scale`` to ``slopes``.
+
+    Apart from ``x``, examples are columns: a layer's outputs then lie in one piece
+    without the ones below them, which makes a step about twice as fast.
+    """
+    ins = [x.T]
+    for w, (outs, _, _) in zip(values, room):
+        hidden = outs[:-1]
+        np.matmul(w, ins[-1], out=hidden)
+        np.maximum(hidden, 0.0, out=hidden)
         ins.append(outs)
-    np.matmul(ins[-1], values[-1], out=logits)
-    d = np.exp(logits - np.maximum.reduce(logits, axis=1, keepdims=True))
-    d /= np.add.reduce(d, axis=1, keepdims=True)
+    np.matmul(values[-1], ins[-1], out=logits)
+    d = np.exp(logits - np.maximum.reduce(logits, axis=0))
+    d /= np.add.reduce(d, axis=0)
     d -= truth
     d *= scale
     for i in range(len(values) - 1, -1, -1):
-        np.matmul(ins[i].T, d, out=slopes[i])
+        np.matmul(d, ins[i].T, out=slopes[i])
         if i > 0:
-            sums, _, back = room[i - 1]
-            d = np.matmul(d, values[i][:-1].T, out=back)
-            np.copyto(d, 0.0, where=sums <= 0)
+            outs, positive, back = room[i - 1]
+            d = np.matmul(values[i][:, :-1].T, d, out=back)
+            np.greater(outs[:-1], 0.0, out=positive)
+            d *= positive
 
 
 def _cross_entropy(logits: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -123,11 +129,11 @@ def _cross_entropy(logits: np.ndarray, y: np.ndarray) -> np.ndarray:
 def batch_gradients(layers: Layers, x: np.ndarray, y: np.ndarray) -> tuple[float, Layers]:
     """Mean cross-entropy of a batch and its gradients per layer."""
     values, classes = _flatten(layers), len(layers[-1][1])
-    slopes, logits = np.empty_like(values), np.empty((len(x), classes))
+    slopes, logits = np.empty_like(values), np.empty((classes, len(x)))
     _backpropagate(
-        _matrices(values, layers), _matrices(slopes, layers), _with_ones(x), np.eye(classes)[y], logits, _room(layers, len(x)), 1 / len(x)
+        _matrices(values, layers), _matrices(slopes, layers), _with_ones(x), np.eye(classes)[:, y], logits, _room(layers, len(x)), 1 / len(x)
     )
-    return float(_cross_entropy(logits, y).mean()), _unflatten(slopes, layers)
+    return float(_cross_entropy(logits.T, y).mean()), _unflatten(slopes, layers)
 
 
 def local_sgd(
@@ -158,18 +164,18 @@ def local_sgd(
         for begin in range(0, len(x), _FETCHED * batch_size):
             idx = order[begin : begin + _FETCHED * batch_size]
             rows, labels = _with_ones(x.take(idx, axis=0)), y[idx]
-            truth, logits = truths[labels], np.empty((len(idx), len(truths)))
+            truth, logits = truths[:, labels], np.empty((len(truths), len(idx)))
             starts = np.arange(0, len(idx), batch_size)
             sizes = np.minimum(batch_size, len(idx) - starts)
             for low, n in zip(starts.tolist(), sizes.tolist()):
                 if n not in rooms:
                     rooms[n] = _room(layers, n)
                 part = slice(low, low + n)
-                _backpropagate(values, slopes, rows[part], truth[part], logits[part], rooms[n], lr / n)
+                _backpropagate(values, slopes, rows[part], truth[:, part], logits[:, part], rooms[n], lr / n)
                 velocity *= momentum
                 velocity += flat_slopes
                 flat -= velocity
-            total += float((np.add.reduceat(_cross_entropy(logits, labels), starts) / sizes).sum())
+            total += float((np.add.reduceat(_cross_entropy(logits.T, labels), starts) / sizes).sum())
             batches += len(starts)
         report.append((batches, total))
     return _unflatten(flat, layers), report

@@ -3,6 +3,7 @@ weighted model averaging, for the linear model and the 41-64-32-5 network."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -26,7 +27,7 @@ from sparkids.operators.training import (
     zero_layers,
 )
 from sparkids.plans.prepare import Captures, Prepared, fit_preprocessing, prepared
-from sparkids.session import workspace
+from sparkids.session import shuffle_partitions, workspace
 from sparkids.sources.buckets import read_bucketed, save_bucketed
 from sparkids.sources.models import latest_complete, load_model, read_models, save_model, save_shapes
 from sparkids.sources.stores import save_confusion, save_history
@@ -36,6 +37,9 @@ from sparkids.sources.versioned import committed_versions
 # Hidden layers of the networks that compare_network_shapes trains.
 HIDDEN_LAYERS = {"linear": (), "64-32": (64, 32), "128-64-32": (128, 64, 32)}
 
+# Far more than tasks that run at once; Spark allows 100,000.
+MOST_BUCKETS = 10_000
+
 CLASSES = range(len(CATEGORIES))
 N_FEATURES = len(FEATURES)
 
@@ -103,8 +107,14 @@ def site_examples(prep: Prepared, max_shard_rows: int = 250_000, seed: int = 0)
 
 def store_site_examples(prep: Prepared, path: str, max_shard_rows: int = 250_000, seed: int = 0) -> DataFrame:
     """Store the site examples in buckets by (site, shard): they are shuffled once,
-    and no training round shuffles them again."""
-    return save_bucketed(site_examples(prep, max_shard_rows, seed), path, ("site", "shard"))
+    and no training round shuffles them again.
+
+    A task trains the shards of its bucket one after the other. There are at least
+    twice as many buckets as shards, so that few shards have to wait for another.
+    """
+    most = len(SITE_CLASSES) * math.ceil(prep.captures.train.count() / max_shard_rows)
+    buckets = max(shuffle_partitions(prep.captures.train.sparkSession), min(2 * most, MOST_BUCKETS))
+    return save_bucketed(site_examples(prep, max_shard_rows, seed), path, ("site", "shard"), buckets)
 
 
 def epoch_losses(spark: SparkSession, data_dir: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from sparkids.operators.metrics import confusion_matrix
 from sparkids.operators.splits import kth_smallest, train_test_split
 from sparkids.operators.summaries import describe, merge_summaries, summarize
 from sparkids.operators.training import init_layers, train_sites
+from sparkids.plans.prepare import prepared
+from sparkids.plans.training import store_site_examples
 from sparkids.sources.buckets import read_bucketed, save_bucketed
 
 
@@ -119,3 +121,10 @@ def test_top_values_are_exact_whether_or_not_the_sketch_settles_them(spark, monk
         values = [r[i] for r in rows]
         assert got[c] == sorted(((v, values.count(v)) for v in set(values)), key=lambda p: (-p[1], p[0]))[:10]
     assert "none" not in got
+
+
+def test_few_shards_share_a_task(spark, sf_small, scratch_dir):
+    stored = store_site_examples(prepared(spark, sf_small), scratch_dir + "/examples", max_shard_rows=50)
+    shards = stored.select("site", "shard", F.spark_partition_id().alias("task")).distinct()
+    assert shards.count() > 24
+    assert shards.groupBy("task").count().agg(F.max("count")).first()[0] <= 4

@@ -26,7 +26,7 @@ from sparkids.operators.training import (
     train_sites,
     zero_layers,
 )
-from sparkids.plans.prepare import Captures, Prepared, fit_preprocessing, prepared
+from sparkids.plans.prepare import Captures, Prepared, fit_preprocessing, prepared, prepared_once
 from sparkids.session import shuffle_partitions, workspace
 from sparkids.sources.buckets import read_bucketed, save_bucketed
 from sparkids.sources.models import latest_complete, load_model, read_models, save_model, save_shapes
@@ -192,14 +192,16 @@ def train_averaged_network(
 
     Under ``out_dir``: models/ (one partition per round), history/ (accuracy
     per round as JSON), confusion/ (each site's matrix, JSON by site),
-    site_models/ (what each shard of a site made of the round's model) and
+    site_models/ (what each shard of a site made of the round's model),
+    preprocessing/ (vocabulary and scaler, unless ``prep`` is given) and
     reports/ (one committed version per round). A rerun with the same
-    ``out_dir`` resumes after the last complete saved round. ``examples`` is the
+    ``out_dir`` resumes after the last complete saved round, with the same
+    preprocessing. ``examples`` is the
     place of site examples that another run has stored already, and ``holdout`` its
     test examples in batches and the loss weights.
     """
     out_dir = out_dir or workspace(spark, "train_averaged_network")
-    prep = prep or prepared(spark, data_dir)
+    prep = prep or prepared_once(spark, data_dir, f"{out_dir}/preprocessing")
     sizes = [N_FEATURES, *hidden, len(CATEGORIES)]
     shapes = tuple((o, i) for i, o in zip(sizes[:-1], sizes[1:]))
 

@@ -14,6 +14,7 @@ from sparkids.operators.metrics import confusion_matrix
 from sparkids.operators.splits import kth_smallest, train_test_split
 from sparkids.operators.summaries import describe, merge_summaries, summarize
 from sparkids.operators.training import init_layers, train_sites
+from sparkids.plans import prepare, training
 from sparkids.plans.prepare import prepared
 from sparkids.plans.training import store_site_examples
 from sparkids.sources.buckets import read_bucketed, save_bucketed
@@ -128,3 +129,10 @@ def test_few_shards_share_a_task(spark, sf_small, scratch_dir):
     shards = stored.select("site", "shard", F.spark_partition_id().alias("task")).distinct()
     assert shards.count() > 24
     assert shards.groupBy("task").count().agg(F.max("count")).first()[0] <= 4
+
+
+def test_resumed_training_fits_no_preprocessing_again(spark, sf_small, scratch_dir, monkeypatch):
+    first = training.train_averaged_network(spark, sf_small, scratch_dir, rounds=1, hidden=(4,)).collect()
+    monkeypatch.setattr(prepare, "fit_preprocessing", None)
+    again = training.train_averaged_network(spark, sf_small, scratch_dir, rounds=2, hidden=(4,))
+    assert sorted(again.where("round = 1").collect()) == sorted(first) and again.where("round = 2").count() == 3
